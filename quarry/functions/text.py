@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 # paragraph separator, narrow no-break space, medium mathematical space, ideographic space.
 UNICODE_SPACE = "[\\t\\n\\u000B\\f\\r \\u0085\\u00A0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-_EDGE_SPACE = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
+# The same characters as a plain set, for ``btrim`` (a character-set trim, much cheaper than a regex).
+UNICODE_SPACE_CHARS = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def normalize_text(c: Column | str) -> Column:

@@ -27,14 +27,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_day_first(c: Column | str) -> Column:
-    """Parse ``d-M-yyyy H:m`` text to TIMESTAMP_NTZ; NULL when the text or the date is invalid."""
-    text = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DAY_FIRST_PATTERN, i).try_cast("int")
+    """Parse ``d-M-yyyy H:m`` text to TIMESTAMP_NTZ; NULL when the text or the date is invalid.
 
-    built = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0))
-    return F.when(text.rlike(DAY_FIRST_PATTERN), built)
+    One regex check of the layout and one split into its five numbers; impossible dates such as
+    ``31-02-2025`` are rejected by ``try_make_timestamp_ntz``. The split is bound once through a
+    higher-order function, so it is not re-evaluated for each of the five fields.
+    """
+    text = _col(c)
+    numbers = F.transform(F.split(text, "[- :]"), lambda x: x.try_cast("int"))
+    built = F.transform(F.array(numbers),
+                        lambda n: F.try_make_timestamp_ntz(n[2], n[1], n[0], n[3], n[4], F.lit(0)))
+    return F.when(text.rlike(DAY_FIRST_PATTERN), built[0])
 
 
 def parse_iso_utc(c: Column | str) -> Column:

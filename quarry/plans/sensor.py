@@ -26,7 +26,7 @@ from quarry.functions import mean_half_even, normalize_text, parse_day_first
 from quarry.operators.quantiles import QuantileBounds, exact_quantiles, quantile_bounds, within_bounds
 from quarry.operators.ranking import rank_within, top_and_bottom_k
 from quarry.session import source_tag, workspace_path
-from quarry.sinks.files import write_csv, write_parquet
+from quarry.sinks.files import CSV_OPTIONS, write_parquet
 from quarry.sources import read_iot_readings
 
 CLEAN_COLUMNS = ["id", "room_id", "noted_date", "temp", "out_in", "date"]
@@ -73,6 +73,8 @@ class CleaningRun:
     p5: float | None
     p95: float | None
     counts: dict[str, int] = field(default_factory=dict)
+    first_date: object = None
+    last_date: object = None
 
     def path(self, stage: str) -> str:
         return f"{self.output_dir}/{stage}"
@@ -88,10 +90,17 @@ def default_output(spark: SparkSession, job: str, source_dir: str) -> str:
 def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> CleaningRun:
     """Clean the readings, saving each stage under ``output_dir``.
 
-    Saved stages: ``indoor``, ``trimmed`` and ``dated`` as Parquet, unparsable reading times in
-    ``quarantine``, and a one-row ``report`` with p5, p95 and the row count of every stage.
-    Each stage is read back from its saved files, so a lost executor never recomputes the export
-    scan, and row counts come from observed metrics of the writes rather than extra passes.
+    Three passes over data, each writing one stage:
+
+    1. the export -> ``indoor`` (observing the rows read and kept);
+    2. the ``temp`` column of ``indoor`` -> the exact p5/p95 bounds (a partial aggregate);
+    3. ``indoor`` -> ``trimmed``, written once and partitioned by the time-parse outcome, so
+       ``trimmed/outcome=dated`` is the dated stage and ``trimmed/outcome=rejected`` the quarantine
+       of rows whose reading time does not parse. The first and last day come from observed
+       metrics of this write, not from another scan.
+
+    A one-row ``report`` holds p5, p95, the row count of every stage and the date range. Later
+    stages read earlier ones back from storage, so a lost executor never recomputes the export scan.
     """
     out = output_dir or default_output(spark, "clean_readings", source_dir)
     raw = read_iot_readings(spark, source_dir)
@@ -105,38 +114,54 @@ def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None =
     indoor_saved = spark.read.parquet(f"{out}/indoor")
     bounds = indoor_bounds(indoor_saved)
 
+    parsed = parse_day_first("noted_date")
+    trimmed = (indoor_saved.where(within_bounds("temp", bounds))
+               .withColumn("noted_at", parsed)
+               .withColumn("date", F.to_date("noted_at"))
+               .withColumn("outcome", F.when(F.col("noted_at").isNotNull(), F.lit("dated")).otherwise(F.lit("rejected"))))
     trimmed_obs = Observation("trimmed")
-    trimmed = indoor_saved.where(within_bounds("temp", bounds)).observe(trimmed_obs, F.count(F.lit(1)).alias("rows"))
-    write_parquet(trimmed, f"{out}/trimmed")
-
-    trimmed_saved = spark.read.parquet(f"{out}/trimmed")
-    dated_obs, rejected_obs = Observation("dated"), Observation("rejected")
-    write_parquet(date_readings(trimmed_saved).observe(dated_obs, F.count(F.lit(1)).alias("rows")), f"{out}/dated")
-    rejected = (trimmed_saved.where(parse_day_first("noted_date").isNull())
-                .withColumn("reason", F.lit("time"))
-                .observe(rejected_obs, F.count(F.lit(1)).alias("rows")))
-    write_parquet(rejected, f"{out}/quarantine")
+    trimmed = trimmed.observe(
+        trimmed_obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.count("noted_at").alias("dated"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    write_parquet(trimmed, f"{out}/trimmed", partition_by=["outcome"])
 
+    t = trimmed_obs.get
     counts = {
         "read": read_obs.get["rows"],
         "indoor": indoor_obs.get["rows"],
-        "trimmed": trimmed_obs.get["rows"],
-        "dated": dated_obs.get["rows"],
-        "rejected": rejected_obs.get["rows"],
+        "trimmed": t["rows"],
+        "dated": t["dated"],
     }
     counts["removed"] = counts["indoor"] - counts["trimmed"]
-    run = CleaningRun(out, bounds.lower, bounds.upper, counts)
-    report = spark.createDataFrame([{**{k: run.counts[k] for k in STAGES}, "p5": run.p5, "p95": run.p95}],
-                                   "read long, indoor long, trimmed long, removed long, dated long, "
-                                   "rejected long, p5 double, p95 double")
+    counts["rejected"] = counts["trimmed"] - counts["dated"]
+    run = CleaningRun(out, bounds.lower, bounds.upper, counts, t["first_date"], t["last_date"])
+    report = spark.createDataFrame(
+        [(*[run.counts[k] for k in STAGES], run.p5, run.p95, run.first_date, run.last_date)],
+        "read long, indoor long, trimmed long, removed long, dated long, rejected long, "
+        "p5 double, p95 double, first_date date, last_date date")
     write_parquet(report.coalesce(1), f"{out}/report")
     return run
 
 
+def dated_stage(spark: SparkSession, run: CleaningRun) -> DataFrame:
+    """The dated rows of a cleaning run: ``id, room_id, noted_date, temp, out_in, date``."""
+    rows = spark.read.parquet(run.path("trimmed")).where(F.col("outcome") == "dated")
+    return rows.select("id", "room_id", F.col("noted_at").alias("noted_date"), "temp", "out_in", "date")
+
+
+def quarantine_stage(spark: SparkSession, run: CleaningRun) -> DataFrame:
+    """Trimmed rows whose reading time does not parse, as read."""
+    rows = spark.read.parquet(run.path("trimmed")).where(F.col("outcome") == "rejected")
+    return rows.select(*RAW_COLUMNS)
+
+
 def clean_readings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the cleaning job and return its dated stage: ``id, room_id, noted_date, temp, out_in, date``."""
-    run = run_cleaning(spark, source_dir, output_dir)
-    return spark.read.parquet(run.path("dated")).select(*CLEAN_COLUMNS)
+    return dated_stage(spark, run_cleaning(spark, source_dir, output_dir))
 
 
 def daily_means(cleaned: DataFrame) -> DataFrame:
@@ -150,18 +175,17 @@ def temperature_extremes(spark: SparkSession, source_dir: str, output_dir: str |
     k coldest days, and write both lists as CSV files next to the stages.
 
     Returns ``list, rank, date, avg_temp``; equal rounded means go to the earlier date first.
+    The CSV folder holds one file per list (``extremes_csv/list=hottest`` and ``list=coldest``),
+    each with ``date, avg_temp`` in rank order.
     """
     out = output_dir or default_output(spark, "temperature_extremes", source_dir)
     run = run_cleaning(spark, source_dir, out)
-    daily = daily_means(spark.read.parquet(run.path("dated")))
+    daily = daily_means(dated_stage(spark, run))
     ranked = top_and_bottom_k(daily, "avg_temp", "date", k).select("list", "rank", "date", "avg_temp")
     write_parquet(ranked.coalesce(1), f"{out}/extremes")
     extremes = spark.read.parquet(f"{out}/extremes")
-    for label, name in (("hottest", "hottest_days"), ("coldest", "coldest_days")):
-        write_csv(extremes.where(F.col("list") == label).orderBy("rank").select("date", "avg_temp"),
-                  f"{out}/{name}", single_file=True)
-    dates = spark.read.parquet(run.path("dated")).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    write_parquet(dates.coalesce(1), f"{out}/date_range")
+    lists = extremes.repartition(1).sortWithinPartitions("list", "rank").select("list", "date", "avg_temp")
+    lists.write.mode("overwrite").partitionBy("list").options(**CSV_OPTIONS).csv(f"{out}/extremes_csv")
     return extremes
 
 
