@@ -67,15 +67,21 @@ def reload_cutoff(source: DataFrame, days: int = RELOAD_DAYS) -> dt.date | None:
     return None if row is None or row["last"] is None else row["last"] - dt.timedelta(days=days)
 
 
-def reload_counts(target: DataFrame, source: DataFrame, cutoff: dt.date | None) -> ReloadResult:
-    """What a reload at ``cutoff`` deletes, inserts and keeps (one pass over each date column)."""
+def target_counts(target: DataFrame, cutoff: dt.date | None) -> tuple[int, int]:
+    """Target rows a reload at ``cutoff`` deletes and keeps, from one pass over the date column."""
     if cutoff is None:
-        return ReloadResult(None, 0, 0, target.count())
+        return 0, target.count()
     at_or_after = F.col("date") >= F.lit(cutoff)
     t = target.select("date").agg(F.count_if(at_or_after).alias("deleted"),
                                   F.count_if(~F.coalesce(at_or_after, F.lit(False))).alias("kept")).first()
-    inserted = source.where(at_or_after).count()
-    return ReloadResult(cutoff, int(t["deleted"]), int(inserted), int(t["kept"]))
+    return int(t["deleted"]), int(t["kept"])
+
+
+def reload_counts(target: DataFrame, source: DataFrame, cutoff: dt.date | None) -> ReloadResult:
+    """What a reload at ``cutoff`` deletes, inserts and keeps."""
+    deleted, kept = target_counts(target, cutoff)
+    inserted = 0 if cutoff is None else source.where(F.col("date") >= F.lit(cutoff)).count()
+    return ReloadResult(cutoff, deleted, int(inserted), kept)
 
 
 def _partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
@@ -93,8 +99,8 @@ def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READ
     if not spark.catalog.tableExists(table):
         raise ValueError(f"{table} must exist before a reload")
     cutoff = reload_cutoff(source, days)
-    target = spark.table(table)
-    result = reload_counts(target, source, cutoff)
+    deleted, kept = target_counts(spark.table(table), cutoff)
+    result = ReloadResult(cutoff, deleted, 0, kept)
     if cutoff is None:
         return result
     recent = conform(source.where(F.col("date") >= F.lit(cutoff)), TEMPERATURE_READINGS)

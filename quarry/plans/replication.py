@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -52,72 +52,94 @@ def first_documents(spark: SparkSession, source_dir: str, collection: Collection
 
 
 # --- transforms -------------------------------------------------------------------------------
+# Each collection's flat columns are exposed as a list of expressions over the source document,
+# so other jobs (merges, streams) can select them next to extra columns such as ``_id``.
 
 
-def user_sessions_rows(docs: DataFrame) -> DataFrame:
+def user_sessions_columns() -> list[Column]:
     start, end = parse_iso_utc("start_time"), parse_iso_utc("end_time")
-    return docs.select(
-        "session_id",
-        "user_id",
+    return [
+        F.col("session_id"),
+        F.col("user_id"),
         start.alias("start_time"),
         end.alias("end_time"),
         rounded_minutes_between(start, end).alias("session_duration_minutes"),
         array_count("pages_visited").alias("pages_visited_count"),
         array_to_text("pages_visited").alias("pages_visited_list"),
-        "device",
+        F.col("device"),
         array_to_text("actions").alias("actions_list"),
-    )
+    ]
 
 
-def event_logs_rows(docs: DataFrame) -> DataFrame:
+def event_logs_columns() -> list[Column]:
     """``details`` spread into six nullable columns; ``code`` becomes ``error_code``."""
-    return docs.select(
-        "event_id",
+    return [
+        F.col("event_id"),
         parse_iso_utc("timestamp").alias("timestamp"),
-        "event_type",
+        F.col("event_type"),
         F.col("details.page").alias("page"),
         F.col("details.element").alias("element"),
         F.col("details.product_id").alias("product_id"),
         F.col("details.amount").cast("double").alias("amount"),
         F.col("details.query").alias("query"),
         F.col("details.code").cast("int").alias("error_code"),
-    )
+    ]
 
 
-def support_tickets_rows(docs: DataFrame) -> DataFrame:
+def support_tickets_columns() -> list[Column]:
     created, updated = parse_iso_utc("created_at"), parse_iso_utc("updated_at")
-    return docs.select(
-        "ticket_id",
-        "user_id",
-        "status",
-        "issue_type",
+    return [
+        F.col("ticket_id"),
+        F.col("user_id"),
+        F.col("status"),
+        F.col("issue_type"),
         array_count("messages").alias("message_count"),
         created.alias("created_at"),
         updated.alias("updated_at"),
         rounded_hours_between(created, updated).alias("resolution_time_hours"),
-    )
+    ]
 
 
-def user_recommendations_rows(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        "user_id",
+def user_recommendations_columns() -> list[Column]:
+    return [
+        F.col("user_id"),
         array_count("recommended_products").alias("recommended_count"),
         array_to_text("recommended_products").alias("recommended_products_list"),
         parse_iso_utc("last_updated").alias("last_updated"),
-    )
+    ]
 
 
-def moderation_queue_rows(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        "review_id",
-        "user_id",
-        "product_id",
-        "review_text",
-        "rating",
-        "moderation_status",
+def moderation_queue_columns() -> list[Column]:
+    return [
+        F.col("review_id"),
+        F.col("user_id"),
+        F.col("product_id"),
+        F.col("review_text"),
+        F.col("rating"),
+        F.col("moderation_status"),
         array_to_text("flags").alias("flags_list"),
         parse_iso_utc("submitted_at").alias("submitted_at"),
-    )
+    ]
+
+
+def user_sessions_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(*user_sessions_columns())
+
+
+def event_logs_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(*event_logs_columns())
+
+
+def support_tickets_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(*support_tickets_columns())
+
+
+def user_recommendations_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(*user_recommendations_columns())
+
+
+def moderation_queue_rows(docs: DataFrame) -> DataFrame:
+    return docs.select(*moderation_queue_columns())
 
 
 TRANSFORMS = {
