@@ -7,17 +7,22 @@ from quarry.functions.numeric import (
     div_round_half_up,
     mean_half_even,
     round_half_even,
+    round_half_up,
     round_half_up_decimal,
     to_cents,
 )
 from quarry.functions.text import collapse_space, normalize_text, strip_space, text_or_empty
 from quarry.functions.time import (
     day_of,
+    days_before,
+    derive_date,
+    elapsed,
     hour_start,
     micros_between,
     minutes_between,
     parse_day_first,
     parse_iso_utc,
+    parse_timestamp,
     rounded_hours_between,
     rounded_minutes_between,
 )
@@ -28,6 +33,9 @@ __all__ = [
     "cents_to_decimal",
     "collapse_space",
     "day_of",
+    "days_before",
+    "derive_date",
+    "elapsed",
     "div_round_half_even",
     "div_round_half_up",
     "hour_start",
@@ -37,7 +45,9 @@ __all__ = [
     "normalize_text",
     "parse_day_first",
     "parse_iso_utc",
+    "parse_timestamp",
     "round_half_even",
+    "round_half_up",
     "round_half_up_decimal",
     "rounded_hours_between",
     "rounded_minutes_between",

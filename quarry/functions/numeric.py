@@ -73,3 +73,8 @@ def cents_to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Co
 def round_half_up_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
     """Cast to numeric and round half away from zero, absorbing float noise (1.0049999999999997 -> 1.01)."""
     return F.round(_col(c).cast("decimal(38,10)"), scale).cast(f"decimal({precision},{scale})")
+
+
+def round_half_up(c: Column | str, scale: int = 2, precision: int = 18) -> Column:
+    """Cast to numeric and round half away from zero (``DECIMAL(precision, scale)``)."""
+    return round_half_up_decimal(c, precision, scale)

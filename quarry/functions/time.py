@@ -40,6 +40,18 @@ def parse_day_first(c: Column | str) -> Column:
     return F.when(text.rlike(DAY_FIRST_PATTERN), built[0])
 
 
+def parse_timestamp(c: Column | str, pattern: str = "d-M-yyyy H:m") -> Column:
+    """Parse text with a datetime pattern to TIMESTAMP_NTZ; NULL when it does not parse.
+
+    The day-first sensor layout uses the zone-independent ``parse_day_first``; other patterns go
+    through ``try_to_timestamp``, which reads zone-less text in the session time zone (UTC for the
+    jobs here), and keep the written wall-clock time.
+    """
+    if pattern == "d-M-yyyy H:m":
+        return parse_day_first(c)
+    return F.try_to_timestamp(_col(c), F.lit(pattern)).cast("timestamp_ntz")
+
+
 def parse_iso_utc(c: Column | str) -> Column:
     """Parse ISO-8601 text that means UTC (``...Z``, ``....123Z`` or no zone) to TIMESTAMP_NTZ."""
     return _col(c).try_cast("timestamp_ntz")
@@ -50,6 +62,26 @@ def day_of(c: Column | str) -> Column:
     return F.to_date(_col(c))
 
 
+def derive_date(c: Column | str, as_text: bool = False) -> Column:
+    """The calendar day, as a DATE or as ``yyyy-MM-dd`` text."""
+    day = F.to_date(_col(c))
+    return F.date_format(day, "yyyy-MM-dd") if as_text else day
+
+
+def days_before(c: Column | str, days: int) -> Column:
+    """A date ``days`` whole days earlier."""
+    return F.date_sub(_col(c), days)
+
+
+def elapsed(start: Column | str, end: Column | str, unit: str = "minute", scale: int = 2) -> Column:
+    """Time from ``start`` to ``end`` in minutes or hours, rounded half to even; may be negative."""
+    if unit.startswith("minute"):
+        return rounded_minutes_between(start, end, scale)
+    if unit.startswith("hour"):
+        return rounded_hours_between(start, end, scale)
+    raise ValueError(f"unknown unit {unit!r}")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole microseconds (negative when end is earlier); NULL if either is."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from quarry.plans.sensor import cleaned_readings
 from quarry.session import overwrite_mode, remove_own_path
-from quarry.sinks.tables import LoadResult, conform, create_table_if_absent, full_refresh, stage
+from quarry.sinks.tables import (LoadResult, conform, create_table_if_absent, empty_partitions, full_refresh,
+                                 partition_values, stage)
 from quarry.sources import read_table
 from quarry.sources.schemas import TEMPERATURE_READINGS, column_names
 
@@ -84,15 +85,6 @@ def reload_counts(target: DataFrame, source: DataFrame, cutoff: dt.date | None)
     return ReloadResult(cutoff, deleted, int(inserted), kept)
 
 
-def _partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
-    dates = []
-    for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect():
-        value = row[0].split("=", 1)[1]
-        if value != "__HIVE_DEFAULT_PARTITION__":
-            dates.append(dt.date.fromisoformat(value))
-    return dates
-
-
 def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READINGS_TABLE,
                        days: int = RELOAD_DAYS) -> ReloadResult:
     """Reload the trailing window of ``source`` into the (existing) partitioned readings table."""
@@ -111,16 +103,11 @@ def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READ
         staged.createOrReplaceTempView("__quarry_reload")
         with overwrite_mode(spark, "dynamic"):
             spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date) SELECT {names} FROM __quarry_reload")
-        reloaded = {r["date"] for r in staged.select("date").distinct().collect()}
-        stale = [d for d in _partition_dates(spark, table) if d >= cutoff and d not in reloaded]
-        data_cols = ", ".join(f"`{c}`" for c in column_names(TEMPERATURE_READINGS) if c != READINGS_PARTITION)
-        spark.sql(f"SELECT {data_cols} FROM __quarry_reload WHERE false").createOrReplaceTempView("__quarry_nothing")
-        with overwrite_mode(spark, "static"):
-            for day in sorted(stale):
-                spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date = DATE'{day.isoformat()}') "
-                          f"SELECT {data_cols} FROM __quarry_nothing")
+        reloaded = {r["date"].isoformat() for r in staged.select("date").distinct().collect()}
         spark.catalog.dropTempView("__quarry_reload")
-        spark.catalog.dropTempView("__quarry_nothing")
+        stale = [v for v in partition_values(spark, table, READINGS_PARTITION)
+                 if v >= cutoff.isoformat() and v not in reloaded]
+        empty_partitions(spark, table, READINGS_PARTITION, sorted(stale))
         spark.catalog.refreshTable(table)
     finally:
         remove_own_path(spark, staged_path)
