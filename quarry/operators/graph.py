@@ -1,20 +1,22 @@
 """Graph algorithms as iterated DataFrame joins and aggregates.
 
-Both algorithms keep their state (one row per node) in a DataFrame and cut the lineage with
-reliable ``checkpoint()`` into the session's checkpoint folder, so an executor lost late in the
-loop recomputes one iteration, not the whole history.
+Both algorithms keep their state (one row per node) in a DataFrame and materialize it with a
+reliable ``checkpoint()`` into the session's checkpoint folder after every round, so each round is
+one Spark job over the previous round's stored state and an executor lost late in the loop costs
+one round. The scalars a round needs (the next round's dangling mass, the change, the number of
+moved labels) are observed metrics of that same job, not extra passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200, check_every: int = 3) -> DataFrame:
+             max_iter: int = 200) -> DataFrame:
     """PageRank over weighted directed edges.
 
     ``nodes``: one column ``node``. ``edges``: ``src, dst, weight`` with positive weights and
@@ -22,9 +24,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
         r(b) = (1 - d) / N + d * (sum_a r(a) * w(a, b) / out(a) + sum over dangling a of r(a) / N)
 
-    Power iteration until the L1 change between iterations is below ``tol``. Each iteration is one
-    join of the transition edges with the ranks and one aggregate by destination; the dangling mass
-    enters as a scalar subquery. The transition table is materialized once.
+    Power iteration until the L1 change between rounds is below ``tol``. A round joins the
+    transition edges with the current ranks and aggregates by destination; the dangling mass (the
+    rank held by pages without out-links) is spread evenly as a scalar.
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
@@ -34,28 +36,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     transitions = (edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
                    .checkpoint())
-    dangling = nodes.join(out.withColumnRenamed("src", "node"), "node", "left_anti").checkpoint()
+    flagged = (nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
+               .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+               .checkpoint())
     teleport = (1.0 - damping) / n
 
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for i in range(1, max_iter + 1):
-        contrib = (transitions.join(ranks.withColumnRenamed("node", "src"), "src")
+    ranks = flagged.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
+    dangling_mass = flagged.where("dangling").count() / n
+    for _ in range(max_iter):
+        contrib = (transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        dangling_mass = (ranks.join(dangling, "node", "left_semi")
-                         .agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar())
-        new = (nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", (F.lit(teleport) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling_mass / n))
-                       .alias("rank")))
-        if i % check_every == 0 or i == max_iter:
-            new = new.checkpoint()
-            change = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                      .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            ranks = new
-            if change is not None and change < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+        spread = teleport + damping * dangling_mass / n
+        new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+               .select("node", "dangling",
+                       (F.lit(spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+                       F.col("rank").alias("old")))
+        obs = Observation("pagerank_round")
+        ranks = (new.observe(obs, F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling"),
+                             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"))
+                 .drop("old").checkpoint())
+        metrics = obs.get
+        dangling_mass = float(metrics["dangling"] or 0.0)
+        if float(metrics["change"] or 0.0) < tol:
+            break
+    return ranks.select("node", "rank")
 
 
 def connected_components(memberships: DataFrame, max_iter: int = 100) -> DataFrame:
@@ -76,11 +80,10 @@ def connected_components(memberships: DataFrame, max_iter: int = 100) -> DataFra
         proposed = pairs.join(group_label, "group").groupBy("item").agg(F.min("gl").alias("label"))
         new = (labels.withColumnRenamed("label", "old").join(proposed, "item", "left")
                .select("item", F.least(F.col("old"), F.coalesce("label", F.col("old"))).alias("label"),
-                       (F.coalesce(F.col("label"), F.col("old")) < F.col("old")).alias("moved"))
-               .checkpoint())
-        moved = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if moved == 0:
+                       (F.coalesce(F.col("label"), F.col("old")) < F.col("old")).alias("moved")))
+        obs = Observation("labels_round")
+        labels = new.observe(obs, F.count_if("moved").alias("moved")).drop("moved").checkpoint()
+        if not obs.get["moved"]:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("item", F.col("label").alias("component"),
