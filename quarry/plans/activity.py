@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import minutes_between, parse_iso_utc
+from quarry.operators.sequence import sequence_within_groups
 from quarry.plans import replication
 from quarry.plans.replication import MODERATION_QUEUE, SUPPORT_TICKETS, USER_RECOMMENDATIONS, USER_SESSIONS
 
@@ -82,19 +83,21 @@ def device_daily_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_session_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each session's place in its user's history and the minutes since the previous start.
 
-    Sessions are ordered by ``start_time`` then ``session_id`` within a user.
+    Sessions are ordered by ``start_time`` then ``session_id`` within a user. Numbering uses the
+    range-partitioned scan of ``quarry.operators.sequence``, so a user with a large share of all
+    sessions is spread over several tasks instead of being sorted in one.
     """
     rows = (replication.sessions(spark, source_dir)
             .where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
             .select("session_id", "user_id", "start_time"))
-    order = Window.partitionBy("user_id").orderBy("start_time", "session_id")
-    return rows.select(
+    numbered = sequence_within_groups(rows, "user_id", ["start_time", "session_id"], ["session_id", "start_time"])
+    return numbered.select(
         "session_id",
         "user_id",
         "start_time",
-        F.row_number().over(order).cast("long").alias("session_number"),
-        F.lag("session_id").over(order).alias("previous_session_id"),
-        minutes_between(F.lag("start_time").over(order), F.col("start_time")).alias("minutes_since_previous"),
+        F.col("seq").cast("long").alias("session_number"),
+        F.col("prev_session_id").alias("previous_session_id"),
+        minutes_between(F.col("prev_start_time"), F.col("start_time")).alias("minutes_since_previous"),
     )
 
 
