@@ -21,6 +21,7 @@ from quarry.functions.time import (
     micros_between,
     minutes_between,
     parse_day_first,
+    parse_iso_timestamp,
     parse_iso_utc,
     parse_timestamp,
     rounded_hours_between,
@@ -44,6 +45,7 @@ __all__ = [
     "minutes_between",
     "normalize_text",
     "parse_day_first",
+    "parse_iso_timestamp",
     "parse_iso_utc",
     "parse_timestamp",
     "round_half_even",

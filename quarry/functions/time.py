@@ -57,6 +57,11 @@ def parse_iso_utc(c: Column | str) -> Column:
     return _col(c).try_cast("timestamp_ntz")
 
 
+def parse_iso_timestamp(c: Column | str) -> Column:
+    """ISO-8601 text meaning UTC to TIMESTAMP_NTZ (same as ``parse_iso_utc``)."""
+    return parse_iso_utc(c)
+
+
 def day_of(c: Column | str) -> Column:
     """The calendar day of a TIMESTAMP_NTZ."""
     return F.to_date(_col(c))

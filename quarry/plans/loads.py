@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.sensor import cleaned_readings
-from quarry.session import overwrite_mode, remove_own_path
+from quarry.session import overwrite_mode, remove_own_path, run_id
 from quarry.sinks.tables import (LoadResult, conform, create_table_if_absent, empty_partitions, full_refresh,
                                  partition_values, stage)
 from quarry.sources import read_table
@@ -100,11 +100,12 @@ def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READ
     try:
         names = ", ".join(f"`{c}`" for c in column_names(TEMPERATURE_READINGS))
         staged = spark.read.parquet(staged_path)
-        staged.createOrReplaceTempView("__quarry_reload")
+        view = f"__quarry_reload_{run_id()}"
+        staged.createOrReplaceTempView(view)
         with overwrite_mode(spark, "dynamic"):
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date) SELECT {names} FROM __quarry_reload")
+            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date) SELECT {names} FROM {view}")
         reloaded = {r["date"].isoformat() for r in staged.select("date").distinct().collect()}
-        spark.catalog.dropTempView("__quarry_reload")
+        spark.catalog.dropTempView(view)
         stale = [v for v in partition_values(spark, table, READINGS_PARTITION)
                  if v >= cutoff.isoformat() and v not in reloaded]
         empty_partitions(spark, table, READINGS_PARTITION, sorted(stale))
@@ -115,10 +116,15 @@ def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READ
     return result
 
 
+def load_readings_incremental(readings: DataFrame, table: str = READINGS_TABLE, days: int = RELOAD_DAYS) -> ReloadResult:
+    """Reload the trailing ``days + 1`` calendar days of cleaned ``readings`` into ``table``."""
+    return reload_recent_days(readings.sparkSession, readings, table, days)
+
+
 def incremental_reload(spark: SparkSession, source_dir: str, table: str = READINGS_TABLE,
                        days: int = RELOAD_DAYS) -> ReloadResult:
     """Clean the sensor export and reload its trailing ``days + 1`` calendar days into ``table``."""
-    return reload_recent_days(spark, cleaned_readings(spark, source_dir), table, days)
+    return load_readings_incremental(cleaned_readings(spark, source_dir), table, days)
 
 
 def incremental_reload_readings(spark: SparkSession, source_dir: str, table: str = READINGS_TABLE,

@@ -10,6 +10,7 @@ The ``*_rows`` functions are the pure transforms, reused by the analytics jobs;
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -218,13 +219,16 @@ def replicate_moderation_queue(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def replicate_all(spark: SparkSession, source_dir: str) -> tuple[dict[str, int], dict[str, Exception]]:
-    """Load the five tables independently: a failing load leaves the others done."""
+    """Load the five tables independently and concurrently (one thread submitting Spark jobs per
+    collection): a failing load leaves the others done."""
     loaded, failed = {}, {}
-    for collection in COLLECTIONS:
-        try:
-            loaded[collection.table] = load_collection(spark, source_dir, collection).rows
-        except Exception as exc:  # one collection's failure must not stop the others
-            failed[collection.table] = exc
+    with ThreadPoolExecutor(max_workers=len(COLLECTIONS)) as pool:
+        futures = {c.table: pool.submit(load_collection, spark, source_dir, c) for c in COLLECTIONS}
+        for table, future in futures.items():
+            try:
+                loaded[table] = future.result().rows
+            except Exception as exc:  # one collection's failure must not stop the others
+                failed[table] = exc
     return loaded, failed
 
 

@@ -170,6 +170,15 @@ def daily_means(cleaned: DataFrame) -> DataFrame:
     return agg.select("date", "readings", mean_half_even("total", "readings").alias("avg_temp"))
 
 
+def extreme_days(readings: DataFrame, k: int = 5) -> DataFrame:
+    """The k hottest and k coldest days of cleaned readings: ``list, rank, date, avg_temp``.
+
+    Days are ranked by the mean rounded half to even; equal values go to the earlier date first in
+    both lists.
+    """
+    return top_and_bottom_k(daily_means(readings), "avg_temp", "date", k).select("list", "rank", "date", "avg_temp")
+
+
 def temperature_extremes(spark: SparkSession, source_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """End-to-end sensor job: clean (saving stages), average per day, report the k hottest and
     k coldest days, and write both lists as CSV files next to the stages.
@@ -180,9 +189,7 @@ def temperature_extremes(spark: SparkSession, source_dir: str, output_dir: str |
     """
     out = output_dir or default_output(spark, "temperature_extremes", source_dir)
     run = run_cleaning(spark, source_dir, out)
-    daily = daily_means(dated_stage(spark, run))
-    ranked = top_and_bottom_k(daily, "avg_temp", "date", k).select("list", "rank", "date", "avg_temp")
-    write_parquet(ranked.coalesce(1), f"{out}/extremes")
+    write_parquet(extreme_days(dated_stage(spark, run), k).coalesce(1), f"{out}/extremes")
     extremes = spark.read.parquet(f"{out}/extremes")
     lists = extremes.repartition(1).sortWithinPartitions("list", "rank").select("list", "date", "avg_temp")
     lists.write.mode("overwrite").partitionBy("list").options(**CSV_OPTIONS).csv(f"{out}/extremes_csv")

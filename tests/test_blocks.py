@@ -7,7 +7,6 @@ import decimal
 import json
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry import functions as QF
