@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import minutes_between, parse_iso_utc
+from quarry.operators.ranking import top_k
 from quarry.operators.sequence import sequence_within_groups
 from quarry.plans import replication
 from quarry.plans.replication import MODERATION_QUEUE, SUPPORT_TICKETS, USER_RECOMMENDATIONS, USER_SESSIONS
@@ -152,3 +153,28 @@ def user_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("recommended_count").alias("recommended_count"),
         F.max("last_seen").alias("last_seen"),
     )
+
+
+def session_page_paths(spark: SparkSession, source_dir: str, length: int = 3, k: int = 20) -> DataFrame:
+    """The k most frequent paths of ``length`` consecutive page visits within sessions.
+
+    Paths are cut from each session's page list by index (no self-join); a path holding a NULL
+    element is left out. Per path: ``occurrences`` (windows equal to it), ``sessions`` and
+    distinct non-NULL ``users``; ranked by occurrences, ties to the path text that sorts first.
+    Counting is two partial aggregates, so a hot path such as one through the home page collapses
+    map-side.
+    """
+    docs = _first_sessions(spark, source_dir)
+    pages = F.col("pages_visited")
+    starts = F.sequence(F.lit(1), F.size(pages) - length + 1)
+    windows = F.when(F.size(pages) >= length, F.transform(starts, lambda i: F.slice(pages, i, length)))
+    paths = (docs.select("session_id", "user_id", F.explode(windows).alias("w"))
+             .where(F.forall("w", lambda x: x.isNotNull()))
+             .select("session_id", "user_id", F.array_join("w", " > ").alias("path")))
+    per_session = paths.groupBy("path", "session_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_session.groupBy("path", "user_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("s"))
+    counts = per_user.groupBy("path").agg(F.sum("n").cast("long").alias("occurrences"),
+                                          F.sum("s").cast("long").alias("sessions"),
+                                          F.count("user_id").cast("long").alias("users"))
+    ranked = top_k(counts, [F.col("occurrences").desc(), F.col("path").asc()], k)
+    return ranked.select("rank", "path", "occurrences", "sessions", "users")

@@ -17,6 +17,7 @@ QUERIES = {
     "user_session_intervals": activity,
     "session_funnel": activity,
     "user_profile_summary": activity,
+    "session_page_paths": activity,
     "ticket_messages": support,
     "ticket_first_response_time": support,
     "daily_ticket_intake": support,
