@@ -13,6 +13,7 @@ one-row aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,12 +37,65 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFram
     return out.select(*[F.col("q")[i].alias(f"q_{i}") for i in range(len(probs))], "n")
 
 
+def exact_quantiles_bracketed(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000) -> list[float | None]:
+    """Exact linearly interpolated quantiles for columns with very many distinct values.
+
+    ``percentile`` merges a value -> count map in one task, which suits small value domains. Here:
+
+    1. one pass: ``n`` and approximate values a little below and above each target rank (the
+       Greenwald-Khanna summary's rank error is at most ``n / accuracy``);
+    2. one pass: for each quantile, how many values fall below its bracket and inside it, which
+       confirms that the bracket holds the target ranks (otherwise ``percentile`` is used);
+    3. per quantile, the bracketed values only (about ``4 n / accuracy`` rows) are sorted across
+       the cluster and the two neighbours at ranks ``floor`` and ``ceil`` of ``q * (n - 1)`` read.
+
+    Returns one value per probability (None when there are no values).
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    margin = 2.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, q + d)) for q in probs for d in (-margin, margin)})
+    head = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", edges, accuracy).alias("e")).first()
+    n = int(head["n"])
+    if n == 0:
+        return [None for _ in probs]
+    at = dict(zip(edges, head["e"]))
+    brackets = [(at[min(1.0, max(0.0, q - margin))], at[min(1.0, max(0.0, q + margin))]) for q in probs]
+    counts = values.agg(*[
+        F.struct(F.count_if(F.col("v") < lo).alias("below"), F.count_if(F.col("v").between(lo, hi)).alias("inside"))
+        for lo, hi in brackets]).first()
+    out = []
+    for q, (lo, hi), c in zip(probs, brackets, counts):
+        pos = q * (n - 1)
+        first, last = int(math.floor(pos)), int(math.ceil(pos))
+        below, inside = int(c["below"]), int(c["inside"])
+        if not (below <= first and last < below + inside):
+            fallback = exact_quantiles(df.select(F.col(col).cast("double").alias("v")), "v", [q]).first()
+            out.append(fallback["q_0"])
+            continue
+        window = values.where(F.col("v").between(lo, hi)).orderBy("v").offset(first - below).limit(last - first + 1)
+        picked = [r["v"] for r in window.collect()]
+        low, high = picked[0], picked[-1]
+        out.append(low + (high - low) * (pos - first))
+    return out
+
+
+INTEGRAL_TYPES = ("byte", "short", "integer", "long", "date", "boolean")
+
+
 def quantile_bounds(df: DataFrame, col: str, lower: float = 0.05, upper: float = 0.95) -> QuantileBounds:
-    """The exact lower and upper quantile of ``col`` as scalars (NULL when there are no values)."""
-    row = exact_quantiles(df, col, (lower, upper)).first()
-    if row is None or row["n"] == 0:
-        return QuantileBounds(None, None, 0)
-    return QuantileBounds(float(row["q_0"]), float(row["q_1"]), int(row["n"]))
+    """The exact lower and upper quantile of ``col`` as scalars (NULL when there are no values).
+
+    Integer-like columns use ``percentile`` (a value -> count map, bounded by the value domain);
+    other columns use the bracketed method, whose memory does not grow with distinct values.
+    """
+    if df.schema[col].dataType.typeName() in INTEGRAL_TYPES:
+        row = exact_quantiles(df, col, (lower, upper)).first()
+        if row is None or row["n"] == 0:
+            return QuantileBounds(None, None, 0)
+        return QuantileBounds(float(row["q_0"]), float(row["q_1"]), int(row["n"]))
+    lo, hi = exact_quantiles_bracketed(df, col, (lower, upper))
+    n = df.where(F.col(col).isNotNull()).count() if lo is not None else 0
+    return QuantileBounds(lo, hi, n)
 
 
 def within_bounds(col: str | Column, bounds: QuantileBounds) -> Column:

@@ -7,6 +7,7 @@ import decimal
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry import functions as QF
@@ -140,3 +141,21 @@ def test_delete_append_and_collections(spark, scratch):
     assert spark.read.parquet(str(scratch / "exports" / "things.parquet")).count() == 5
     violations = sinks.check_primary_key(spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string"), ["k"])
     assert_same_rows([tuple(r) for r in violations.collect()], [("a", 2), (None, 1)])
+
+
+def test_bracketed_quantiles_equal_exact(spark):
+    from quarry.operators.quantiles import exact_quantiles, exact_quantiles_bracketed
+
+    # many distinct doubles, plus heavy ties and tiny inputs
+    cases = [
+        spark.range(0, 200_000).select((F.sin(F.col("id")) * 1000 + F.col("id") / 7).alias("x")),
+        spark.range(0, 5000).select((F.col("id") % 3).cast("double").alias("x")),
+        spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double"),
+        spark.createDataFrame([(4.5,)], "x double"),
+    ]
+    probs = [0.0, 0.05, 0.5, 0.95, 1.0]
+    for df in cases:
+        exact = exact_quantiles(df, "x", probs).first()
+        got = exact_quantiles_bracketed(df, "x", probs, accuracy=1000)
+        for i, value in enumerate(got):
+            assert value == pytest.approx(exact[f"q_{i}"], rel=1e-12, abs=1e-9)
