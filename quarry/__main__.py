@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark.sql import SparkSession
+
 from quarry.session import WORKSPACE_KEY, build_session
 
 
@@ -33,13 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     extra = {WORKSPACE_KEY: args.workspace} if args.workspace else None
+    existing = SparkSession.getActiveSession()
     spark = build_session(app=args.job, master=args.master, extra=extra)
     result = resolve(args.job)(spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
