@@ -25,6 +25,7 @@ SENSOR_QUERIES = [
     "duplicate_readings",
     "room_extreme_days",
     "readings_rolling_mean",
+    "room_temperature_anomalies",
 ]
 
 
