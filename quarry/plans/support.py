@@ -23,19 +23,22 @@ def ticket_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def ticket_first_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Minutes from creation to the first message sent by ``support``, per ticket.
-
-    Computed inside each document with array functions: no explode and no shuffle beyond the
-    keep-first step.
-    """
-    docs = replication.first_documents(spark, source_dir, SUPPORT_TICKETS)
+def first_responses(docs):
+    """Per ticket document: status, issue type, creation time, the earliest message sent by
+    ``support`` and the exact minutes to it, computed inside the document with array functions
+    (no explode, no shuffle)."""
     replies = F.filter("messages", lambda m: m["sender"] == "support")
     first = F.array_min(F.transform(replies, lambda m: parse_iso_utc(m["timestamp"])))
     rows = docs.select("ticket_id", "status", "issue_type", first.alias("first_response_at"),
                        parse_iso_utc("created_at").alias("created"))
-    return rows.select("ticket_id", "status", "issue_type", "first_response_at",
-                       minutes_between("created", "first_response_at").alias("first_response_minutes"))
+    return rows.withColumn("first_response_minutes", minutes_between("created", "first_response_at"))
+
+
+def ticket_first_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes from creation to the first message sent by ``support``, per ticket."""
+    docs = replication.first_documents(spark, source_dir, SUPPORT_TICKETS)
+    return first_responses(docs).select("ticket_id", "status", "issue_type", "first_response_at",
+                                        "first_response_minutes")
 
 
 def daily_ticket_intake(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,3 +48,17 @@ def daily_ticket_intake(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("tickets"),
         F.count_if(F.col("status").isin("open", "in_progress")).cast("long").alias("still_open"),
     )
+
+
+def ticket_sla_breaches(spark: SparkSession, source_dir: str, target_minutes: float = 60.0) -> DataFrame:
+    """Per day of creation and issue type: tickets, first support replies later than
+    ``target_minutes``, tickets still without a support reply, and the worst first-reply delay."""
+    docs = replication.first_documents(spark, source_dir, SUPPORT_TICKETS)
+    rows = first_responses(docs).withColumn("day", F.to_date("created"))
+    minutes = F.col("first_response_minutes")
+    return rows.groupBy("day", "issue_type").agg(
+        F.count(F.lit(1)).cast("long").alias("tickets"),
+        F.count_if(minutes > target_minutes).cast("long").alias("late_replies"),
+        F.count_if(F.col("first_response_at").isNull()).cast("long").alias("no_reply"),
+        F.max(minutes).alias("worst_delay_minutes"),
+    )
