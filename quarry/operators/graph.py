@@ -62,29 +62,48 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("node", "rank")
 
 
-def connected_components(memberships: DataFrame, max_iter: int = 100) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
+    """Components of an undirected graph given as links ``a, b``: ``node, component`` per linked node.
+
+    ``component`` is the smallest node reachable. Alternates two star steps: every node hands its larger
+    neighbours to the smallest node it knows, then its smaller ones. Distances shrink geometrically, so a
+    chain of n nodes takes O(log n) rounds; the loop ends when a round leaves the links as they were. A
+    node's neighbours are never gathered in one place: the smallest is a partial aggregate.
+    """
+    checkpoint_dir(links.sparkSession)
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(lowest, "a")
+                 .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
+                 .select("l.a", "l.b").where("a <> b").distinct())
+        seen = Observation("star_round")
+        links = small.observe(seen, F.count(F.lit(1)).alias("n"),
+                              F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("mark")).checkpoint()
+        now = (seen.get["n"], seen.get["mark"])
+        if now == before:
+            break
+        before = now
+    roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Components of the graph linking items that share a group, without building item pairs.
 
-    ``memberships``: ``group, item`` rows (an item in a group). Two items are linked when some
-    group holds both. Labels propagate over the bipartite group-item graph: each group takes the
-    smallest label of its items, each item the smallest label of its groups, until nothing changes.
-    The fixed point labels every item with the smallest item of its component. Work per round is
-    linear in the memberships. Returns ``item, component, component_size``.
+    ``memberships``: ``group, item`` rows (an item in a group). Two items are linked when some group
+    holds both; linking every item with its group's smallest one gives the same components. Returns
+    ``item, component, component_size``, where ``component`` is the component's smallest item.
     """
-    spark = memberships.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(memberships.sparkSession)
     pairs = memberships.select("group", "item").distinct().checkpoint()
-    labels = pairs.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_iter):
-        group_label = pairs.join(labels, "item").groupBy("group").agg(F.min("label").alias("gl"))
-        proposed = pairs.join(group_label, "group").groupBy("item").agg(F.min("gl").alias("label"))
-        new = (labels.withColumnRenamed("label", "old").join(proposed, "item", "left")
-               .select("item", F.least(F.col("old"), F.coalesce("label", F.col("old"))).alias("label"),
-                       (F.coalesce(F.col("label"), F.col("old")) < F.col("old")).alias("moved")))
-        obs = Observation("labels_round")
-        labels = new.observe(obs, F.count_if("moved").alias("moved")).drop("moved").checkpoint()
-        if not obs.get["moved"]:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("item", F.col("label").alias("component"),
-                                               F.col("component_size").cast("long"))
+    heads = pairs.groupBy("group").agg(F.min("item").alias("b"))
+    found = link_components(pairs.join(heads, "group").select(F.col("item").alias("a"), "b"))
+    labels = (pairs.select("item").distinct().join(found, F.col("item") == F.col("node"), "left")
+              .select("item", F.coalesce("component", "item").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("item", "component", F.col("component_size").cast("long"))
