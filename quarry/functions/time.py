@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import div_round_half_even
 
 # day-month-year hour:minute with one- or two-digit fields and a four-digit year
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{1,2})\z"
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000

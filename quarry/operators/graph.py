@@ -59,6 +59,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling_mass = float(metrics["dangling"] or 0.0)
         if float(metrics["change"] or 0.0) < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not reach a change of {tol} within {max_iter} rounds")
     return ranks.select("node", "rank")
 
 

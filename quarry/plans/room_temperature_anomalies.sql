@@ -1,4 +1,4 @@
--- Room-days whose deviation from the day's all-room mean is over three of the room's standard deviations from its usual deviation.
+-- Room-days whose deviation from the day's all-room mean is over three of the room's standard deviations of such deviations.
 WITH indoor AS (
   SELECT * FROM iot_readings
   WHERE lower(regexp_replace(out_in, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) = 'in'
@@ -19,8 +19,8 @@ WITH indoor AS (
 , room_day AS (SELECT room_id, date, avg(temp) AS room_mean FROM cleaned WHERE room_id IS NOT NULL GROUP BY 1, 2)
 , day AS (SELECT date, avg(temp) AS day_mean FROM cleaned WHERE room_id IS NOT NULL GROUP BY 1)
 , dev AS (SELECT r.room_id, r.date, r.room_mean, d.day_mean, r.room_mean - d.day_mean AS deviation FROM room_day r JOIN day d USING (date))
-, spread AS (SELECT room_id, count(*) AS days, avg(deviation) AS mu, stddev_samp(deviation) AS sigma FROM dev GROUP BY 1)
+, spread AS (SELECT room_id, count(*) AS days, stddev_samp(deviation) AS sigma FROM dev GROUP BY 1)
 SELECT room_id, date, room_mean::DOUBLE AS room_mean, day_mean::DOUBLE AS day_mean, deviation::DOUBLE AS deviation,
-       ((deviation - mu) / sigma)::DOUBLE AS z_score
+       (deviation / sigma)::DOUBLE AS z_score
 FROM dev JOIN spread USING (room_id)
-WHERE days >= 3 AND sigma > 0 AND abs((deviation - mu) / sigma) > 3
+WHERE days >= 3 AND sigma > 0 AND abs(deviation / sigma) > 3

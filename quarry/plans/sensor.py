@@ -342,9 +342,9 @@ def room_temperature_anomalies(spark: SparkSession, source_dir: str, threshold:
     """Room-days whose mean departs unusually from that day's mean over all rooms.
 
     For each (room, day) of cleaned readings: ``deviation`` = room mean minus the day's mean over
-    all rooms' readings. Per room, the deviations over its days have mean ``mu`` and sample standard
-    deviation ``sigma``; a room-day is reported when ``|deviation - mu| > threshold * sigma``
-    (rooms with fewer than three days or no spread are skipped). Returns ``room_id, date,
+    all rooms' readings. ``sigma`` is the sample standard deviation of a room's deviations over its days;
+    a room-day is reported when ``|deviation| > threshold * sigma``, so a room that is always too hot
+    shows up as well (rooms with fewer than three days or no spread are skipped). Returns ``room_id, date,
     room_mean, day_mean, deviation, z_score``.
 
     Three partial aggregates (room-day, day, room) joined on their small keys; a busy room only
@@ -354,9 +354,8 @@ def room_temperature_anomalies(spark: SparkSession, source_dir: str, threshold:
     room_day = cleaned.groupBy("room_id", "date").agg(F.avg("temp").alias("room_mean"))
     day = cleaned.groupBy("date").agg(F.avg("temp").alias("day_mean"))
     dev = room_day.join(day, "date").withColumn("deviation", F.col("room_mean") - F.col("day_mean"))
-    spread = dev.groupBy("room_id").agg(F.count(F.lit(1)).alias("days"), F.avg("deviation").alias("mu"),
-                                       F.stddev_samp("deviation").alias("sigma"))
+    spread = dev.groupBy("room_id").agg(F.count(F.lit(1)).alias("days"), F.stddev_samp("deviation").alias("sigma"))
     scored = (dev.join(spread.where((F.col("days") >= 3) & (F.col("sigma") > 0)), "room_id")
-              .withColumn("z_score", (F.col("deviation") - F.col("mu")) / F.col("sigma")))
+              .withColumn("z_score", F.col("deviation") / F.col("sigma")))
     return (scored.where(F.abs("z_score") > threshold)
             .select("room_id", "date", "room_mean", "day_mean", "deviation", "z_score"))

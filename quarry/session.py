@@ -10,6 +10,7 @@ workspace and register it, which is what happens in local test sessions.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,8 @@ def workspace_root(spark: SparkSession) -> str:
     if root:
         return _strip_slash(root)
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+        raise ValueError(f"Set {WORKSPACE_KEY} to storage that all machines share; {warehouse} is local to each.")
     return _strip_slash(warehouse) + "/quarry"
 
 
@@ -74,8 +77,14 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+_SETTINGS_LOCK = threading.RLock()
+
+
 class SessionConf:
-    """Temporarily set session options and restore the previous values on exit."""
+    """Temporarily set session options and restore the previous values on exit.
+
+    Session options are shared by all threads, so one block runs at a time.
+    """
 
     def __init__(self, spark: SparkSession, settings: dict[str, str]):
         self._spark = spark
@@ -83,6 +92,7 @@ class SessionConf:
         self._saved: dict[str, str | None] = {}
 
     def __enter__(self):
+        _SETTINGS_LOCK.acquire()
         for key, value in self._settings.items():
             self._saved[key] = self._spark.conf.get(key, None)
             self._spark.conf.set(key, value)
@@ -94,6 +104,7 @@ class SessionConf:
                 self._spark.conf.unset(key)
             else:
                 self._spark.conf.set(key, value)
+        _SETTINGS_LOCK.release()
         return False
 
 
