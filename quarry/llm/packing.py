@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.numbering import numbered
 from quarry.llm.text import whole_text
+from quarry.session import checkpoint_dir
 
 
 def binary_lengths(tokens: int, longest: int = 2048) -> list[int]:
@@ -76,6 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    checkpoint_dir(docs.sparkSession)
     closing = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -102,7 +104,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, id_col: s
 
     schema = f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     cut = (docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).mapInArrow(pieces, schema)
-           .withColumn("__mix", F.xxhash64("id", "start")))
+           .withColumn("__mix", F.xxhash64("id", "start")).checkpoint())
     packed, _ = numbered(cut, ["length", "__mix", "id", "start"], "sequence_id")
     return packed.select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          F.lit(0).cast("long").alias("offset"), *["ids"] * with_ids)
