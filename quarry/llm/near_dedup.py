@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ids = table["id"].to_numpy()
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    similar = (tasks.join(texts, "id").groupBy("component", "low", "high").applyInArrow(compared, "a long, b long"))
+    similar = (tasks.join(texts, "id").groupBy("component", "low", "high").applyInArrow(compared, "a long, b long").checkpoint())
     linked = link_components(similar)
     classes = (firsts.join(linked, F.col("first") == F.col("node"), "left")
                .select("set_id", F.coalesce("component", "first").alias("component_id")).checkpoint())
