@@ -26,13 +26,12 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def unit_starts(text: str, words: np.ndarray) -> np.ndarray:
+def unit_starts(words: np.ndarray, lines: list[int]) -> np.ndarray:
     """Word indexes at which the text's units start: line starts and local minima of the word hashes."""
     if not len(words):
         return np.zeros(0, np.int64)
-    per_line = [len(line.split()) for line in text.encode("utf-8").split(b"\n")]
     cut = np.zeros(len(words) + 1, bool)
-    cut[np.cumsum([0, *per_line])] = True
+    cut[lines] = True
     lowest = np.ones(len(words), bool)
     for by in range(1, REACH + 1):
         lowest[by:] &= words[by:] < words[:-by]
@@ -93,8 +92,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 part = batch.slice(begin, 512)
                 rows, firsts, counts, ones, twos = [], [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
-                    words = hashes.of(text)
-                    starts = unit_starts(text, words)
+                    words, lines = hashes.by_line(text)
+                    starts = unit_starts(words, lines)
                     if len(starts):
                         one, two = unit_digests(words, starts)
                         rows.append(np.full(len(starts), row))

@@ -24,6 +24,16 @@ class WordHashes(dict):
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
+    def by_line(self, text: str) -> tuple[np.ndarray, list[int]]:
+        """As ``of``, with the word index at which each line starts."""
+        if len(self) > 1_000_000:
+            self.clear()
+        words, starts = [], []
+        for line in text.encode("utf-8").translate(_LOWER).split(b"\n"):
+            starts.append(len(words))
+            words += line.split()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words)), starts
+
     def of(self, text: str) -> np.ndarray:
         """Hash of every word in order; words end at ASCII white space and A-Z equals a-z."""
         if len(self) > 1_000_000:
