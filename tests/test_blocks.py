@@ -159,3 +159,31 @@ def test_bracketed_quantiles_equal_exact(spark):
         got = exact_quantiles_bracketed(df, "x", probs, accuracy=1000)
         for i, value in enumerate(got):
             assert value == pytest.approx(exact[f"q_{i}"], rel=1e-12, abs=1e-9)
+
+
+def test_day_first_time_with_a_final_line_break_is_rejected(spark):
+    from quarry.functions.time import parse_day_first
+
+    rows = spark.createDataFrame([("1-6-2025 10:00\n",), ("1-6-2025 10:00",)], "t string").select(parse_day_first("t").alias("t"))
+    assert [r.t is None for r in rows.collect()] == [True, False]
+
+
+def test_overwrite_mode_survives_parallel_loads(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from quarry.session import overwrite_mode
+
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+
+    def load(_):
+        with overwrite_mode(spark, "static"):
+            return spark.conf.get(key)
+
+    try:
+        with ThreadPoolExecutor(8) as pool:
+            assert {m.lower() for m in pool.map(load, range(40))} == {"static"}
+        assert spark.conf.get(key).lower() == "dynamic"
+    finally:
+        spark.conf.set(key, before)

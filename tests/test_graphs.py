@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from quarry.operators.graph import connected_components
 from quarry.operators.dedup import keep_first
 from quarry.plans import graphs
 
@@ -95,3 +96,9 @@ def test_components_on_a_chain(spark, scratch):
            for r in graphs.product_co_recommendation_components(spark, path).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "x": ("x", 2), "y": ("x", 2),
                    "solo": ("solo", 1)}
+
+
+def test_long_chain_is_one_component(spark):
+    rows = [(g, i) for g in range(300) for i in (g, g + 1)]
+    found = connected_components(spark.createDataFrame(rows, "group long, item long")).collect()
+    assert {(r.component, r.component_size) for r in found} == {(0, 301)} and len(found) == 301
