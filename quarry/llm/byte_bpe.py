@@ -108,6 +108,7 @@ class ByteBpe:
     def __init__(self, rank_file: bytes, memory: int = 1_000_000):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = [token for token, _ in sorted(self.ranks.items(), key=lambda item: item[1])]
+        self.decimals = [str(number) for number in range(len(self.tokens))]
         self.memory = memory
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._known = PieceIds(self.ranks)
@@ -152,7 +153,7 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None, id_col: str
                     ids = coder.encode(text)
                     decoded = coder.decode(ids)
                     counts.append(len(ids))
-                    firsts.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() if digests_only else ids)
+                    firsts.append(hashlib.sha256(" ".join(map(coder.decimals.__getitem__, ids)).encode()).hexdigest() if digests_only else ids)
                     seconds.append(hashlib.sha256(decoded).hexdigest() if digests_only else decoded)
                 kinds = (pa.string(), pa.string()) if digests_only else (pa.list_(pa.int32()), pa.binary())
                 yield pa.RecordBatch.from_arrays(
