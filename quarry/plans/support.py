@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import minutes_between, parse_iso_utc
@@ -62,3 +62,32 @@ def ticket_sla_breaches(spark: SparkSession, source_dir: str, target_minutes: fl
         F.count_if(F.col("first_response_at").isNull()).cast("long").alias("no_reply"),
         F.max(minutes).alias("worst_delay_minutes"),
     )
+
+
+def ticket_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unfinished tickets standing at the end of every day, by issue type.
+
+    Open and in-progress tickets stand from their creation day on; resolved and closed ones until the
+    day before their last update. Tickets without a creation time, with another status, or finished
+    without an update time are left out. Every issue type has a row for every day from the first
+    creation to the last date seen. Tickets are first reduced to changes per day and type, so the
+    running total sorts days, not tickets.
+    """
+    unfinished = F.col("status").isin("open", "in_progress")
+    finished = F.col("status").isin("resolved", "closed") & F.col("updated_at").isNotNull()
+    tickets = (replication.tickets(spark, source_dir).where(F.col("created_at").isNotNull() & (unfinished | finished))
+               .select("issue_type", F.to_date("created_at").alias("opened"), F.to_date("updated_at").alias("updated"),
+                       unfinished.alias("unfinished")))
+    span = tickets.agg(F.min("opened").alias("first"), F.greatest(F.max("opened"), F.max("updated")).alias("last")).first()
+    one, minus_one = F.lit(1).cast("long"), F.lit(-1).cast("long")
+    stands = F.col("unfinished") | (F.col("updated") > F.col("opened"))
+    steps = F.array(F.struct(F.col("opened").alias("day"), one.alias("change")),
+                    F.struct(F.when(~F.col("unfinished"), F.col("updated")).alias("day"), minus_one.alias("change")))
+    changes = (tickets.where(stands).select("issue_type", F.explode(steps).alias("s"))
+               .select("issue_type", "s.day", "s.change").where(F.col("day").isNotNull()))
+    days = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))
+    calendar = (tickets.select("issue_type").distinct()
+                .select("issue_type", F.explode(days).alias("day"), F.lit(0).cast("long").alias("change")))
+    by_day = changes.unionByName(calendar).groupBy("issue_type", "day").agg(F.sum("change").alias("change"))
+    running = Window.partitionBy("issue_type").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_day.select("day", "issue_type", F.sum("change").over(running).alias("backlog"))

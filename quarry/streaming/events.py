@@ -44,8 +44,8 @@ class EventStreamPaths:
         return cls(f"{root}/events", f"{root}/hourly_deltas", f"{root}/checkpoint")
 
 
-def default_paths(spark: SparkSession, source_pattern: str) -> EventStreamPaths:
-    return EventStreamPaths.under(workspace_path(spark, "streams", "event_logs", source_tag(source_pattern)))
+def default_paths(spark: SparkSession, source_pattern: str, job: str = "event_logs") -> EventStreamPaths:
+    return EventStreamPaths.under(workspace_path(spark, "streams", job, source_tag(source_pattern)))
 
 
 def _write_batch_partition(df: DataFrame, path: str) -> None:
@@ -119,6 +119,6 @@ def stream_replicate_event_logs(spark: SparkSession, source_dir: str) -> DataFra
 def stream_event_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the event stream and return distinct events per (UTC hour, event type)."""
     pattern = event_source_pattern(source_dir)
-    paths = default_paths(spark, pattern)
+    paths = default_paths(spark, pattern, "event_counts")
     run_event_stream(spark, pattern, paths)
     return hourly_counts(spark, paths)

@@ -87,9 +87,28 @@ def current_room_stats(spark: SparkSession, paths: RoomStatsPaths) -> DataFrame:
         F.col("max_temp").cast("int"), (F.col("temp_sum") / F.col("readings")).alias("avg_temp"))
 
 
-def stream_indoor_hourly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the sensor stream over the folder's reading exports; return the current statistics."""
+def _updated_room_stats(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """Run the sensor stream with the job's own progress; return the current statistics."""
     pattern = f"{source_dir.rstrip('/')}/iot_readings*.parquet"
-    paths = RoomStatsPaths.under(workspace_path(spark, "streams", "room_stats", source_tag(pattern)))
+    paths = RoomStatsPaths.under(workspace_path(spark, "streams", job, source_tag(pattern)))
     run_room_stats_stream(spark, pattern, paths)
     return current_room_stats(spark, paths)
+
+
+def stream_indoor_hourly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the sensor stream over the folder's reading exports; return the current statistics."""
+    return _updated_room_stats(spark, source_dir, "room_stats")
+
+
+def heat_alerts(stats: DataFrame, threshold: float = 34.0) -> DataFrame:
+    """Rooms and hours whose mean temperature is above ``threshold``."""
+    return stats.where(F.col("avg_temp") > threshold).select("room_id", "hour_start", "readings", "avg_temp")
+
+
+def stream_room_heat_alerts(spark: SparkSession, source_dir: str, threshold: float = 34.0) -> DataFrame:
+    """One alert for every room and hour whose mean indoor temperature is above ``threshold``.
+
+    Late readings of any past hour still count: an alert follows its hour's running mean, and goes when
+    the mean falls back to the threshold.
+    """
+    return heat_alerts(_updated_room_stats(spark, source_dir, "room_heat_alerts"), threshold)

@@ -21,6 +21,7 @@ QUERIES = {
     "ticket_messages": support,
     "ticket_first_response_time": support,
     "daily_ticket_intake": support,
+    "ticket_backlog_by_day": support,
     "ticket_sla_breaches": support,
     "daily_event_type_counts": events,
     "daily_revenue": events,

@@ -70,6 +70,8 @@ def test_room_stats_stream_matches_reference_sql(spark, request, scratch, where)
     paths = sensor_stream.RoomStatsPaths.under(str(scratch / f"rooms_{where}"))
     sensor_stream.run_room_stats_stream(spark, f"{source}/iot_readings*.parquet", paths)
     assert_matches_sql(sensor_stream.current_room_stats(spark, paths), source, reference_sql("stream_indoor_hourly_stats"))
+    assert_matches_sql(sensor_stream.heat_alerts(sensor_stream.current_room_stats(spark, paths)), source,
+                       reference_sql("stream_room_heat_alerts"))
 
 
 def test_room_stats_in_batches_with_restart(spark, sf001, scratch):
