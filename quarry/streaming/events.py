@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from quarry.functions import hour_start
 from quarry.operators.dedup import keep_first
 from quarry.plans.replication import event_logs_rows
-from quarry.session import hadoop_path_exists, source_tag, workspace_path
+from quarry.session import hadoop_path_exists
 from quarry.sources.schemas import EVENT_LOGS, EVENT_LOGS_SRC
+from quarry.streaming.progress import progress_folder
 
 BATCH_COL = "ingest_batch"
 
@@ -45,7 +46,7 @@ class EventStreamPaths:
 
 
 def default_paths(spark: SparkSession, source_pattern: str, job: str = "event_logs") -> EventStreamPaths:
-    return EventStreamPaths.under(workspace_path(spark, "streams", job, source_tag(source_pattern)))
+    return EventStreamPaths.under(progress_folder(spark, source_pattern, job))
 
 
 def _write_batch_partition(df: DataFrame, path: str) -> None:

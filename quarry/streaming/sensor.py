@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from quarry.functions import hour_start, parse_day_first
 from quarry.operators.dedup import keep_last
 from quarry.plans.sensor import is_indoor
-from quarry.session import hadoop_path_exists, source_tag, workspace_path
+from quarry.session import hadoop_path_exists
 from quarry.sources.schemas import IOT_READINGS
+from quarry.streaming.progress import progress_folder
 
 BATCH_COL = "batch"
 
@@ -90,7 +91,7 @@ def current_room_stats(spark: SparkSession, paths: RoomStatsPaths) -> DataFrame:
 def _updated_room_stats(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     """Run the sensor stream with the job's own progress; return the current statistics."""
     pattern = f"{source_dir.rstrip('/')}/iot_readings*.parquet"
-    paths = RoomStatsPaths.under(workspace_path(spark, "streams", job, source_tag(pattern)))
+    paths = RoomStatsPaths.under(progress_folder(spark, pattern, job))
     run_room_stats_stream(spark, pattern, paths)
     return current_room_stats(spark, paths)
 

@@ -52,6 +52,20 @@ def test_event_stream_in_batches_with_restart_equals_one_run(spark, sf001, scrat
     assert_matches_sql(event_stream.hourly_counts(spark, paths), sf001, reference_sql("stream_event_counts_hourly"))
 
 
+def test_replaced_export_is_read_again(spark, sf001, scratch):
+    source = str(scratch / "replaced_export")
+    docs = spark.read.parquet(f"{sf001}/event_logs_src.parquet")
+    export = f"{source}/event_logs_src.parquet"
+    docs.where("_id < '65e0000000000000000020'").coalesce(1).write.parquet(export)
+    first = event_stream.stream_event_counts_hourly(spark, source).agg(F.sum("events")).first()[0]
+    assert event_stream.stream_event_counts_hourly(spark, source).agg(F.sum("events")).first()[0] == first
+    written = next((scratch / "replaced_export" / "event_logs_src.parquet").glob("part-*"))
+    docs.coalesce(1).write.parquet(f"{source}/whole")
+    written.with_name(f".{written.name}.crc").unlink()
+    written.write_bytes(next((scratch / "replaced_export" / "whole").glob("part-*")).read_bytes())
+    assert_matches_sql(event_stream.stream_event_counts_hourly(spark, source), sf001, reference_sql("stream_event_counts_hourly"))
+
+
 def test_replayed_batch_is_idempotent(spark, sf001, scratch):
     paths = event_stream.EventStreamPaths.under(str(scratch / "event_replay"))
     docs = spark.read.parquet(f"{sf001}/event_logs_src.parquet")
