@@ -103,7 +103,8 @@ def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READ
         view = f"__quarry_reload_{run_id()}"
         staged.createOrReplaceTempView(view)
         with overwrite_mode(spark, "dynamic"):
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date) SELECT {names} FROM {view}")
+            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date) "
+                      f"SELECT /*+ REBALANCE(date) */ {names} FROM {view}")
         reloaded = {r["date"].isoformat() for r in staged.select("date").distinct().collect()}
         spark.catalog.dropTempView(view)
         stale = [v for v in partition_values(spark, table, READINGS_PARTITION)

@@ -63,6 +63,8 @@ def test_full_load_replaces_everything_and_is_repeatable(spark, sf001, scratch):
     loads.full_load_readings(spark, sf001, table)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == first
     assert [f.name for f in spark.table(table).schema] == sensor.CLEAN_COLUMNS
+    files = spark.table(table).select("date", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("date").distinct().count()  # small days are one file each
 
 
 def test_full_load_refuses_empty_source_and_keeps_rows(spark, scratch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import marts, replication
 from quarry.plans.reference_sql import reference_sql
-from quarry.sinks.tables import LoadError, full_refresh
+from quarry.sinks.tables import LoadError, full_refresh, replace_table_as
 from quarry.sources import schemas
 from tests.conftest import assert_matches_sql, assert_same_rows
 
@@ -152,6 +152,20 @@ def test_load_refuses_empty_source_and_bad_keys(spark):
     assert [tuple(r) for r in spark.table("load_guard").collect()] == [("a", 1)]  # old rows kept
 
 
+def test_failed_write_keeps_old_rows(spark):
+    ddl = "k STRING, v INT"
+    full_refresh(spark, spark.createDataFrame([("a", 1)], ddl), "failing_load", ddl, keys=["k"])
+    replace_table_as(spark, spark.table("failing_load"), "failing_mart")
+    broken = spark.range(100).select(F.col("id").cast("string").alias("k"),
+                                     F.when(F.col("id") == 99, F.raise_error(F.lit("lost"))).cast("int").alias("v"))
+    with pytest.raises(Exception):
+        full_refresh(spark, broken, "failing_load", ddl, keys=["k"])
+    with pytest.raises(Exception):
+        replace_table_as(spark, broken, "failing_mart")
+    for table in ("failing_load", "failing_mart"):
+        assert [tuple(r) for r in spark.table(table).collect()] == [("a", 1)]
+
+
 def test_full_refresh_keeps_definition_and_conforms(spark):
     ddl = "k STRING, v INT, extra DOUBLE"
     full_refresh(spark, spark.createDataFrame([("a", 1, 1.0)], ddl), "conform_guard", ddl, keys=["k"])
