@@ -29,8 +29,7 @@ from quarry.session import hadoop_path_exists, remove_own_path, run_id, source_t
 from quarry.sources import read_collection
 
 BUCKET_COL = "key_bucket"
-# Each touched bucket is rewritten by one task per merge, so size ``buckets`` to keep a bucket to a
-# comfortable single-task write (around a gigabyte); larger tables need more buckets.
+# Buckets bound what a small batch rewrites; a large bucket is written by several tasks.
 DEFAULT_BUCKETS = 64
 
 
@@ -73,8 +72,8 @@ def merge_batch(spark: SparkSession, docs: DataFrame, target: str, spec: MergeSp
     merged = keep_last(candidates, spec.key, spec.order_names())
     staging = workspace_path(spark, "_staging", "merge", run_id())
     try:
-        # one writer per touched bucket: each bucket folder gets one file per merge
-        (merged.repartition(len(touched), BUCKET_COL)
+        # rows of a bucket come together, and large buckets are split over writers by their size
+        (merged.hint("rebalance", F.col(BUCKET_COL))
          .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging))
         staged = spark.read.parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
