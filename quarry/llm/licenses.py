@@ -19,10 +19,6 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that are always reported, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: A text without any of these words holds no licence statement, and no rule looks at it.
-HINTS = ("licen", "copyright", "copyleft", "public domain", "creative commons", "cc by", "cc0", "cc zero", "gpl",
-         "rights reserved", "redistribution", "spdx", "warranty", "unlicense", "terms of use")
-
 #: Families whose versions follow one wording: label, keyword, names, versions.
 VERSIONED = (
     ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e|agpl", ("1 0", "3 0")),
@@ -178,31 +174,31 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     base = F.filter(F.array(*[F.when(c > 0, F.lit(label)) for c, label in zip(counts, PHRASES.values())]),
                     lambda label: label.isNotNull())
 
-    rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f" {keyword}" if keyword[-1] == " " else keyword).alias("keyword"),
+    rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f" {keyword}").alias("keyword"),
                                F.lit(f" (?:{pattern})(?= )").alias("pattern"), F.lit(confidence).alias("confidence"))
                       for label, keyword, pattern, confidence in signature_rules()])
     nothing = F.struct(line.alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
-    detected = F.aggregate(
-        F.filter(rules, lambda rule: F.contains(line, rule["keyword"])), nothing,
+    # every keyword is looked up once; a text without any runs no rule
+    keywords = F.array(*[F.lit(f" {keyword}") for keyword in sorted({rule[1] for rule in signature_rules()})])
+    present = F.filter(keywords, lambda keyword: F.contains(line, keyword))
+    detected = F.transform(F.array(present), lambda found: F.aggregate(
+        F.filter(rules, lambda rule: F.array_contains(found, rule["keyword"])), nothing,
         lambda so_far, rule: F.when(
             F.regexp_like(so_far["rest"], rule["pattern"]),
             F.struct(F.regexp_replace(so_far["rest"], rule["pattern"], F.lit(" #")).alias("rest"),
                      F.array_append(so_far["labels"], rule["label"]).alias("labels"),
-                     F.greatest(so_far["score"], rule["confidence"]).alias("score"))).otherwise(so_far))
-    hinted = F.lit(False)
-    for hint in HINTS:
-        hinted = hinted | F.contains(line, F.lit(hint))
+                     F.greatest(so_far["score"], rule["confidence"]).alias("score"))).otherwise(so_far)))[0]
     frame = (frame.withColumn("__base", base)
              .withColumn("n_base", sum(counts, F.lit(0)).cast("long"))
              .withColumn("first_word", F.least(*firsts).cast("long"))
              .withColumn("last_word", F.greatest(*lasts).cast("long"))
-             .withColumn("__found", F.when(hinted, detected)))
-    labels = F.array_union("__base", F.coalesce(F.col("__found.labels"), F.array().cast("array<string>")))
+             .withColumn("__found", detected))
+    labels = F.array_union("__base", "__found.labels")
     return frame.select(
         id_col, "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort("__base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
-        F.greatest(F.coalesce(F.col("__found.score"), F.lit(0.0)), F.when(F.size("__base") > 0, 0.5).otherwise(0.0)).alias("score"))
+        F.greatest("__found.score", F.when(F.size("__base") > 0, 0.5).otherwise(0.0)).alias("score"))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

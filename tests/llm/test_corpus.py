@@ -102,6 +102,13 @@ def test_licenses(docs):
     assert found[10].labels == "mit,reserved" and found[11].base_labels == "cc-by,gpl" and found[0].labels == ""
 
 
+def test_short_licence_statements_need_no_other_word(spark):
+    wanted = {"Apache 2.0": "apache-2.0", "MPL 2.0": "mpl-2.0", "BSD 3-Clause": "bsd-3-clause", "WTFPL": "wtfpl", "0BSD": "0bsd",
+              "proprietary and confidential": "proprietary", "free and unencumbered software released": "unlicense"}
+    rows = licenses.detect_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect()
+    assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted and all(r.score > 0 for r in rows)
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
