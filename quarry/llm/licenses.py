@@ -21,7 +21,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Families whose versions follow one wording: label, keyword, names, versions.
 VERSIONED = (
-    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e|agpl", ("1 0", "3 0")),
+    ("agpl", "affero", "(?:gnu )?affero general public licen[sc]e", ("1 0", "3 0")),
+    ("agpl", "agpl", "agpl", ("1 0", "3 0")),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[sc]e", ("2 1", "3 0")),
     ("lgpl", "library", "(?:gnu )?library general public licen[sc]e", ("2 0",)),
     ("lgpl", "lgpl", "(?:gnu )?lgpl", ("2 0", "2 1", "3 0")),
@@ -66,7 +67,9 @@ CC_VERSIONS = ("1 0", "2 0", "2 1", "2 5", "3 0", "4 0")
 STATEMENTS = (
     ("cc0-1.0", "cc0", "cc0 1 0(?: universal)?", 1.0),
     ("cc0", "cc0", "cc0", 0.9),
-    ("cc0", "cc zero", "(?:creative commons|cc) zero", 0.9),
+    ("cc0", "cc zero", "cc zero", 0.9),
+    ("cc0", "creative commons zero", "creative commons zero", 0.9),
+    ("pddl", "public domain dedication", "public domain dedication and licen[sc]e", 0.9),
     ("public-domain", "public domain", "(?:released|dedicated|placed|contributed) (?:in|in ?to|to) the public domain", 1.0),
     ("public-domain", "public domain", "(?:is|are) in the public domain", 0.9),
     ("public-domain", "public domain", "public domain dedication", 0.9),
@@ -81,7 +84,8 @@ STATEMENTS = (
     ("x11", "x11", "x11 licen[sc]e", 0.9),
     ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("isc", "isc", "isc licen[sc]e", 0.9),
-    ("0bsd", "0bsd", "0bsd|zero clause bsd", 0.9),
+    ("0bsd", "0bsd", "0bsd", 0.9),
+    ("0bsd", "zero clause bsd", "zero clause bsd", 0.9),
     ("bsd-4-clause", "bsd", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd)(?: licen[sc]e)?", 1.0),
     ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: licen[sc]e)?", 1.0),
     ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd)(?: licen[sc]e)?", 1.0),
@@ -107,7 +111,6 @@ STATEMENTS = (
     ("busl", "business source", "business source licen[sc]e", 0.9),
     ("elastic", "elastic", "elastic licen[sc]e", 0.9),
     ("ogl", "open government", "open government licen[sc]e", 0.9),
-    ("pddl", "public domain dedication", "public domain dedication and licen[sc]e", 0.9),
     ("creative-commons", "creative commons", "creative commons(?: licen[sc]e)?", 0.6),
     ("reserved", "rights reserved", "all rights reserved", 0.5),
     ("some-rights-reserved", "rights reserved", "some rights reserved", 0.5),
@@ -131,7 +134,8 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
         rules.append((label, "cc ", f"cc {wording.split('|')[0]}", 0.9))
         rules.append((label, "creative commons", f"creative commons (?:{wording})", 0.9))
     for label, keyword, names, versions in VERSIONED:
-        for version in versions:
+        # "2" also stands for "2 0", so it has to come after "2 1"
+        for version in sorted(versions, key=lambda v: v.endswith(" 0")):
             short = version.removesuffix(" 0")
             number = f"{short} 0|{short}" if version.endswith(" 0") else version
             rules.append((f"{label}-{version.replace(' ', '.')}", keyword, f"(?:{names}){link}(?:{number})(?: or later| only)?", 1.0))

@@ -109,6 +109,29 @@ def test_short_licence_statements_need_no_other_word(spark):
     assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted and all(r.score > 0 for r in rows)
 
 
+def wordings(pattern):
+    """Every text that a rule's pattern stands for; of a character class, its first character."""
+    pattern = re.sub(r"\[0-9\]\{2\}", "20", re.sub(r"\[sc\]", "s", pattern))
+    inner = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if inner:
+        choices = inner[1].split("|") + [""] * bool(inner[2])
+        return {w for c in choices for w in wordings(pattern[:inner.start()] + c + pattern[inner.end():])}
+    if "|" in pattern:
+        return {w for part in pattern.split("|") for w in wordings(part)}
+    optional = re.search(r"(.)\?", pattern)
+    if optional:
+        return {w for c in (optional[1], "") for w in wordings(pattern[:optional.start()] + c + pattern[optional.end():])}
+    return {pattern}
+
+
+def test_every_licence_rule_fires_on_its_own_wordings(spark):
+    samples = [(label, text) for label, _, pattern, _ in licenses.signature_rules() for text in sorted(wordings(pattern))]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(samples)], "doc_id long, text string")
+    found = by_id(licenses.detect_licenses(frame))
+    missing = {(label, text, found[i].labels) for i, (label, text) in enumerate(samples) if label not in found[i].labels.split(",")}
+    assert not missing
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
