@@ -40,7 +40,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those left without any text go."""
+    """Documents without passages that stand earlier in the corpus; those left without any text go."""
     clean = remove_repeated_passages(docs).where("removed_words = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     changed = clean.select("doc_id", F.col("text").alias("__text"))
     return (docs.join(changed, "doc_id").withColumn("text", F.when(F.col("text").isNotNull(), F.col("__text")))

@@ -1,4 +1,4 @@
-"""Removing passages that repeat across documents, by hashing lines and parts of lines.
+"""Removing passages that repeat across or within documents, by hashing lines and parts of lines.
 
 Lines are cut further at words chosen by their own hashes, about nine words apart, so a passage falls
 into the same units wherever it stands, also in the middle of a line. Unit digests are grouped over the
@@ -47,6 +47,13 @@ def unit_digests(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.add.reduceat(mixed(words + place + np.uint64(salt)), starts).view(np.int64) for salt in (1, 2))
 
 
+def seen_before(digests: np.ndarray) -> np.ndarray:
+    """Whether each digest also stands at an earlier place of the array."""
+    again = np.ones(len(digests), bool)
+    again[np.unique(digests, return_index=True)[1]] = False
+    return again
+
+
 def without_spans(text: str, units: list[tuple[int, int, int]], min_words: int) -> tuple[str, list[dict]]:
     """The text without its repeated passages, and their character spans in the original.
 
@@ -78,8 +85,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     ``removed`` lists the passages taken out, as character offsets in the original text with their word
     counts and the documents that keep them. A passage is a run of at least ``min_words`` words in units
-    whose earliest occurrence is in another document; up to a unit at either end of a longer repeat can stay. White space and the case of A-Z do not matter. NULL texts become empty; texts without repeats are
-    unchanged. Ids are integers, unique and not NULL; rows that repeat an id count as one document and lose
+    whose earliest occurrence is in another document or earlier in the same one; up to a unit at either end of a longer repeat can stay. White space and the case of A-Z do not matter. NULL texts
+    become empty; texts without repeats are unchanged. Ids are integers, unique and not NULL; rows that repeat an id count as one document and lose
     nothing to each other. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
@@ -90,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             for begin in range(0, batch.num_rows, 512):
                 part = batch.slice(begin, 512)
-                rows, firsts, counts, ones, twos = [], [], [], [], []
+                rows, firsts, counts, ones, twos, again = [], [], [], [], [], []
                 for row, text in enumerate(part.column(1).to_pylist()):
                     words, lines = hashes.by_line(text)
                     starts = unit_starts(words, lines)
@@ -101,16 +108,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         counts.append(np.diff(np.append(starts, len(words))))
                         ones.append(one)
                         twos.append(two)
+                        again.append(seen_before(one))
                 if rows:
                     numbers = [pa.array(np.concatenate(c), pa.int64()) for c in (firsts, counts, ones, twos)]
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.concatenate(rows))), *numbers],
-                                                     ["id", "first", "words", "one", "two"])
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(np.concatenate(rows))), *numbers, pa.array(np.concatenate(again))],
+                        ["id", "first", "words", "one", "two", "again"])
 
-    units = texts.mapInArrow(hashed, "id long, first long, words long, one long, two long")
+    units = texts.mapInArrow(hashed, "id long, first long, words long, one long, two long, again boolean")
     earliest = (units.groupBy("one", "two")
                 .agg(F.min("id").alias("source"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n").checkpoint())
-    repeated = (units.join(earliest, ["one", "two"]).where("id <> source")
+    repeated = (units.join(earliest, ["one", "two"]).where("id <> source or again")
                 .groupBy("id").agg(F.collect_list(F.struct("first", "words", "source")).alias("units")))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,5 +140,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one already holds."""
+    """Every document without the passages that stand earlier in the corpus."""
     return remove_repeated_passages(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -174,6 +174,13 @@ def test_repeated_passages_go_and_offsets_fit(docs):
         assert rest == row.text
 
 
+def test_a_passage_repeated_within_one_document_stays_once(spark):
+    text = "\n".join([PROSE] * 50)
+    row = passage_dedup.remove_repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.text.startswith(PROSE) and len(row.text.split()) < 1.25 * len(PROSE.split())
+    assert row.removed_words == len(text.split()) - len(row.text.split())
+
+
 def test_scores_cover_every_row(docs, labels):
     for frame in (quality_model.score_quality(docs, labels), toxicity.score_toxicity(docs, labels)):
         rows = frame.collect()
