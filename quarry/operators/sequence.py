@@ -3,10 +3,10 @@
 ``Window.partitionBy(group).orderBy(...)`` sorts each group inside a single task, so one group
 holding a third of the rows becomes one enormous task. Here the rows are *range*-partitioned on
 (group, order): Spark samples the key distribution, so a hot group is split across consecutive
-partitions. Each partition is scanned in order (a pandas pass over Arrow batches) to number rows
-and carry the previous row; then the few groups that continue across a partition boundary are
-stitched: their offset and predecessor come from per-partition summaries, at most one continuing
-group per partition, so the correction table is bounded by the partition count and is broadcast.
+partitions. ``row_number`` and ``lag`` run per partition and group; then the few groups that continue
+across a partition boundary are stitched: their offset and predecessor come from the last row of each
+part, at most one continuing group per partition, so the correction table is bounded by the partition
+count and is broadcast.
 """
 
 from __future__ import annotations
@@ -15,62 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from quarry.session import checkpoint_dir
 
-_PID, _KIND, _SEQ = "__pid", "__kind", "__seq"
-
-
-def _scan(group: str, carry: Sequence[str], prev_names: Sequence[str]):
-    """Per-partition scan: numbers rows within runs of equal group, carrying the previous values,
-    and emits a head summary (first group of the partition) and a tail summary (last group, its run
-    length and last values)."""
-
-    def run(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_group, run_len, last_values, last_row = None, 0, None, None
-        head_done = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if not head_done:
-                head = pdf.iloc[[0]].copy()
-                head[_PID], head[_KIND], head[_SEQ] = pid, "head", 0
-                for p in prev_names:
-                    head[p] = None
-                yield head
-                head_done = True
-            g = pdf[group]
-            continues = last_row is not None and g.iloc[0] == last_group
-            starts = g.ne(g.shift(1))
-            starts.iloc[0] = not continues
-            run_ids = starts.cumsum()
-            seq = pdf.groupby(run_ids).cumcount() + 1
-            if continues:
-                seq = seq.where(run_ids != run_ids.iloc[0], seq + run_len)
-            out = pdf.copy()
-            for c, p in zip(carry, prev_names):
-                prev = pdf[c].shift(1).mask(starts)
-                if continues:
-                    prev.iloc[0] = last_values[c]
-                out[p] = prev
-            out[_PID], out[_KIND], out[_SEQ] = pid, "row", seq.astype("int64")
-            last_group, run_len = g.iloc[-1], int(seq.iloc[-1])
-            last_values = {c: pdf[c].iloc[-1] for c in carry}
-            last_row = pdf.iloc[[-1]].copy()
-            yield out
-        if last_row is not None:
-            tail = last_row
-            tail[_PID], tail[_KIND], tail[_SEQ] = pid, "tail", run_len
-            for p in prev_names:
-                tail[p] = None
-            yield tail
-
-    return run
+_PID, _SEQ, _LAST = "__pid", "__seq", "__last"
 
 
 def sequence_within_groups(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str],
@@ -83,32 +31,24 @@ def sequence_within_groups(df: DataFrame, group: str, order: Sequence[str], carr
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prev_names = [f"prev_{c}" for c in carry]
-    fields = list(df.schema.fields)
-    types = {f.name: f.dataType for f in fields}
-    out_schema = StructType(fields + [StructField(p, types[c], True) for c, p in zip(carry, prev_names)] + [
-        StructField(_PID, IntegerType(), False), StructField(_KIND, StringType(), False),
-        StructField(_SEQ, LongType(), False)])
-    ranged = df.repartitionByRange(n, group, *order).sortWithinPartitions(group, *order)
-    scanned = ranged.mapInPandas(_scan(group, list(carry), prev_names), out_schema).checkpoint()
-
-    rows = scanned.where(F.col(_KIND) == "row")
-    summaries = scanned.where(F.col(_KIND) != "row").select(
-        group, _PID, (F.col(_KIND) == "tail").cast("int").alias("is_tail"), F.col(_SEQ).alias("rows"),
-        *[F.col(c).alias(f"last_{c}") for c in carry])
-    before = Window.partitionBy(group).orderBy(_PID, "is_tail").rowsBetween(Window.unboundedPreceding, -1)
-    tails = F.col("is_tail") == 1
-    continued = summaries.select(
-        group, _PID, "is_tail",
-        F.coalesce(F.sum(F.when(tails, F.col("rows"))).over(before), F.lit(0)).alias("offset"),
-        *[F.last(F.when(tails, F.col(f"last_{c}")), ignorenulls=True).over(before).alias(f"adj_{c}") for c in carry],
-    ).where((F.col("is_tail") == 0) & (F.col("offset") > 0)).drop("is_tail")
+    part = Window.partitionBy(_PID, group).orderBy(*order)
+    rows = (df.repartitionByRange(n, group, *order).withColumn(_PID, F.spark_partition_id())
+            .select("*", F.row_number().over(part).cast("long").alias(_SEQ),
+                    F.lead(F.lit(False), 1, True).over(part).alias(_LAST),
+                    *[F.lag(c).over(part).alias(f"prev_{c}") for c in carry])
+            .checkpoint())
+
+    parts = Window.partitionBy(group).orderBy(_PID)
+    continued = rows.where(_LAST).select(
+        group, _PID,
+        F.sum(_SEQ).over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("offset"),
+        *[F.lag(c).over(parts).alias(f"adj_{c}") for c in carry],
+    ).where(F.col("offset").isNotNull())
 
     joined = rows.join(F.broadcast(continued), [group, _PID], "left")
     first_here = F.col("offset").isNotNull() & (F.col(_SEQ) == 1)
     return joined.select(
-        *[f.name for f in fields],
+        *df.columns,
         (F.col(_SEQ) + F.coalesce("offset", F.lit(0))).alias("seq"),
-        *[F.when(first_here, F.col(f"adj_{c}")).otherwise(F.col(p)).alias(p) for c, p in zip(carry, prev_names)],
+        *[F.when(first_here, F.col(f"adj_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
     )
-

@@ -36,3 +36,10 @@ def test_hot_group_spanning_partitions(spark, partitions):
                  None if r.prev_t != r.prev_t or r.prev_t is None else r.prev_t.to_pydatetime())
                 for r in ref.itertuples()]
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_large_numbers_are_carried_exactly(spark):
+    big = 2 ** 53 + 1
+    df = spark.createDataFrame([("u", i, big + 2 * i) for i in range(5)], "user string, i long, n long")
+    got = sequence_within_groups(df, "user", ["i"], ["n"], partitions=2).orderBy("i").collect()
+    assert [r.prev_n for r in got] == [None, *[big + 2 * i for i in range(4)]]
