@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import uuid
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -137,7 +138,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
 
     def scan(shard: int, now: Broadcast, before: Broadcast | None) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            maps = [np.frombuffer(m.value, np.uint8) if m else None for m in (now, before)]
+            maps = [np.frombuffer(zlib.decompress(m.value), np.uint8) if m else None for m in (now, before)]
             chunk = Chunk()
             for batch in batches:
                 for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -151,7 +152,8 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
 
         return corpus.where(F.col("shard") == shard).select("lang", "text").mapInArrow(counted, _COUNTS)
 
-    maps = [spark.sparkContext.broadcast(bytes(1 << MAP_BITS - 3))]
+    marks = [_frequent_map([])]
+    maps = [spark.sparkContext.broadcast(marks[0])]
     totals = spark.createDataFrame([], f"{_COUNTS}, since int")
     for step in itertools.count():
         found = scan(step % shards, maps[step], maps[step - shards] if step >= shards else None)
@@ -163,24 +165,27 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
         totals = spark.read.parquet(f"{folder}/{step}")
         if step:
             remove_own_path(spark, f"{folder}/{step - 1}")
-        frequent = _frequent_map(totals.where((F.col("n") >= at_least) & F.col("size").between(1, longest - 1)))
-        if step >= shards - 1 and frequent == maps[step + 1 - shards].value:
+            if step >= shards:
+                maps[step - shards].destroy()
+        slot = F.col("slot").cast("long")
+        marks.append(_frequent_map(
+            totals.where((F.col("n") >= at_least) & F.col("size").between(1, longest - 1))
+            .groupBy(F.shiftright(slot, BLOCK_BITS).alias("block"))
+            .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits")).collect()))
+        if step >= shards - 1 and marks[-1] == marks[-1 - shards]:
             break
-        maps.append(spark.sparkContext.broadcast(frequent))
+        maps.append(spark.sparkContext.broadcast(marks[-1]))
     remove_own_path(spark, f"{folder}/shards")
     return totals.where((F.col("n") >= at_least) | (F.col("size") == 0)).select("lang", "size", "phrase", "n")
 
 
-def _frequent_map(phrases: DataFrame) -> bytes:
-    """The phrases' slots as one bitmap, put together from blocks that Spark builds."""
-    slot = F.col("slot").cast("long")
-    blocks = (phrases.groupBy(F.shiftright(slot, BLOCK_BITS).alias("block"))
-              .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits")).collect())
+def _frequent_map(blocks: list[tuple[int, bytes]]) -> bytes:
+    """The numbered blocks as one compressed bitmap."""
     whole = bytearray(1 << MAP_BITS - 3)
     for block, bits in blocks:
         start = block << BLOCK_BITS - 3
         whole[start:start + len(bits)] = bits
-    return bytes(whole)
+    return zlib.compress(whole, 1)
 
 
 def mine_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = 4, at_least: int = 30,
