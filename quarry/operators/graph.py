@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import join_per_key
 from quarry.session import checkpoint_dir
 
 
@@ -73,14 +74,15 @@ def link_components(links: DataFrame) -> DataFrame:
     node's neighbours are never gathered in one place: the smallest is a partial aggregate.
     """
     checkpoint_dir(links.sparkSession)
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    size, before = links.count(), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a")
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count(F.lit(1)).alias("rows"))
+        large = (join_per_key(both, lowest, ["a"], 2 * size).where("b > a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("rows"))
+        small = (join_per_key(large, lowest, ["a"], size)
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
                  .select("l.a", "l.b").where("a <> b").distinct())
         seen = Observation("star_round")
@@ -89,7 +91,7 @@ def link_components(links: DataFrame) -> DataFrame:
         now = (seen.get["n"], seen.get["mark"])
         if now == before:
             break
-        before = now
+        size, before = now[0], now
     roots = links.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
