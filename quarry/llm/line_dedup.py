@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import BLANKS, whole_text
+from quarry.operators.skew import join_per_key
 from quarry.session import checkpoint_dir
 
-#: A line with more than this part of all lines is looked up by broadcast; there are fewer of them than this.
-HOT_SHARE = 1000
-
 
 def line_key(line: Column) -> Column:
     """The line without white space at its ends and with A-Z in lower case."""
@@ -42,16 +40,13 @@ def remove_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .where(F.col("id").isNotNull() & (F.length("key") >= min_chars))
              .select("id", "version", "line", F.xxhash64("key").alias("one"), F.xxhash64(F.lit(1), "key").alias("two"))
              .checkpoint())
-    is_hot = F.col("rows") * HOT_SHARE > lines.count()
+    total = lines.count()
     groups = (lines.groupBy("one", "two")
-              .agg(F.count_distinct("id").alias("docs"), F.count(F.lit(1)).alias("rows"), F.max("id").alias("keeper"))
-              .where((F.col("docs") >= min_docs) | is_hot)
-              .withColumn("keeper", F.when(F.col("docs") >= min_docs, F.col("keeper"))).checkpoint())
-    hot = groups.where(is_hot).select("one", "two", F.struct("keeper").alias("hot"))
-    marked = lines.join(F.broadcast(hot), ["one", "two"], "left")
-    common = (marked.where("hot is not null").select("id", "version", "line", "hot.keeper")
-              .unionByName(marked.where("hot is null").join(groups.where(~is_hot), ["one", "two"]).select("id", "version", "line", "keeper")))
-    dropped = common.where("id <> keeper").groupBy("id", "version").agg(F.collect_set("line").alias("dropped"))
+              .agg(F.count_distinct("id").alias("docs"), F.max("id").alias("last"), F.count(F.lit(1)).alias("rows"))
+              .where(F.col("rows") >= min_docs)
+              .select("one", "two", F.when(F.col("docs") >= min_docs, F.col("last")).alias("keeper"), "rows").checkpoint())
+    dropped = (join_per_key(lines, groups, ["one", "two"], total).where("id <> keeper")
+               .groupBy("id", "version").agg(F.collect_set("line").alias("dropped")))
     content = F.split("text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size("content") - 1), "dropped")
     return (texts.join(dropped, ["id", "version"], "left").withColumn("content", content)
