@@ -23,6 +23,9 @@ from quarry.llm.numbering import numbered
 from quarry.llm.text import whole_text
 from quarry.session import checkpoint_dir
 
+#: What a remembered word takes besides its characters and ids: two byte strings and a dictionary entry.
+_ENTRY_BYTES = 170
+
 
 def binary_lengths(tokens: int, longest: int = 2048) -> list[int]:
     """Power-of-two lengths that add up to ``tokens``, longest first, none over ``longest``."""
@@ -34,27 +37,32 @@ class WordTokens:
     """Token ids of whole texts as little-endian 32-bit bytes.
 
     The tokenizer drops white space and never joins characters across it, so a text's ids are those of
-    its words in turn. Up to ``memory`` words are remembered; new ones are encoded in one batch.
+    its words in turn. New words are encoded in one batch and remembered until they and their ids take up
+    ``memory`` bytes; then all are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, memory: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, memory: int = 40_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memory = memory
         self._known: dict[bytes, bytes] = {}
+        self._held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self._known
-        if len(known) > self.memory:
+        if self._held > self.memory:
             known.clear()
+            self._held = 0
         split = [text.encode("utf-8").split() for text in texts]
         new = list(set().union(*split).difference(known))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             found = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-            known.update(zip(part, (array("I", e.ids).tobytes() for e in found)))
+            ids = [array("I", e.ids).tobytes() for e in found]
+            known.update(zip(part, ids))
+            self._held += sum(map(len, part)) + sum(map(len, ids)) + _ENTRY_BYTES * len(part)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 

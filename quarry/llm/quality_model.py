@@ -8,13 +8,14 @@ added to its table. The result can be read measure by measure, and scoring is ta
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from quarry.llm.labelled import held_out, labelled_sample
 from quarry.llm.shingles import WordHashes, mixed
@@ -23,6 +24,9 @@ from quarry.llm.text import whole_text
 MEASURES = ("words", "word_length", "capitals", "digits", "symbols", "exclamations", "stops", "bars",
             "distinct_words", "repeated_runs", "stutters", "repeated_lines", "line_words")
 
+#: Documents that score at least this much are good enough.
+ACCEPTED = 0.3
+
 
 def measure(text: str, hashes: WordHashes) -> list[float]:
     """The values of ``MEASURES`` for one whole text; an empty text has zeros."""
@@ -134,17 +138,26 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float =
     return model
 
 
-def measured(docs: DataFrame, keep: dict[str, str]) -> DataFrame:
-    """``docs`` (its ``keep`` columns, name to type, and ``text``) with the text replaced by ``measures``."""
+def measured(docs: DataFrame, text_col: str, keep: list[str], out: StructField, value: Callable[[np.ndarray], np.ndarray | list]) -> DataFrame:
+    """The ``keep`` columns and ``out``: the ``value`` of the texts' measures, of which each text has one row."""
+    names = [*keep, out.name]
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                values = pa.array([measure(t, hashes) for t in part.column(len(keep)).to_pylist()], pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], values], [*keep, "measures"])
+                values = np.array([measure(text or "", hashes) for text in part.column(text_col).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*map(part.column, keep), pa.array(value(values))], names)
+
+    return docs.mapInArrow(described, StructType([*(docs.schema[name] for name in keep), out]))
 
-    return docs.select(*keep, "text").mapInArrow(described, ", ".join([f"`{n}` {t}" for n, t in keep.items()] + ["measures array<double>"]))
+
+def fitted(texts: DataFrame, labels: DataFrame, sample_rows: int) -> AdditiveModel:
+    """The model learned from at most ``sample_rows`` labelled documents of ``doc_id, text``, none of them held out."""
+    sample = labelled_sample(texts, labels, "quality", sample_rows)
+    rows = measured(sample, "text", ["label"], StructField("measures", ArrayType(DoubleType())), list).toPandas()
+    return fit(np.array(rows["measures"].tolist(), float).reshape(-1, len(MEASURES)), rows["label"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -152,24 +165,28 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """One row per document: ``<id_col>, held_out, score, predicted``.
 
     ``score`` is the estimated chance that a document's ``quality`` label is 1, from its whole text alone,
-    and ``predicted`` is 1 from 0.3 on. The model is fitted on at most ``sample_rows`` labelled documents,
+    and ``predicted`` is 1 from ``ACCEPTED`` on. The model is fitted on at most ``sample_rows`` labelled documents,
     none of them held out; without usable labels every score is the same. NULL texts count as
-    empty and get a score too. Repeated rows score alike; other columns are ignored.
+    empty and get a score too. Repeated rows score alike; other columns are ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    rows = measured(labelled_sample(texts, labels, "quality", sample_rows), {"label": "int"}).toPandas()
-    values = np.array(rows["measures"].tolist(), float).reshape(-1, len(MEASURES))
-    model = docs.sparkSession.sparkContext.broadcast(fit(values, rows["label"].to_numpy(float)))
+    model = docs.sparkSession.sparkContext.broadcast(fitted(texts, labels, sample_rows))
+    return (measured(texts, "text", ["doc_id"], StructField("score", DoubleType()), lambda values: model.value.score(values))
+            .select(F.col("doc_id").alias(id_col), held_out(F.col("doc_id")).alias("held_out"), "score",
+                    (F.col("score") >= ACCEPTED).cast("int").alias("predicted")))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch.column(1).flatten().to_numpy().reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(own))], ["doc_id", "score"])
 
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return (measured(texts, {"doc_id": kind}).mapInArrow(scored, f"doc_id {kind}, score double")
-            .select(F.col("doc_id").alias(id_col), held_out(F.col("doc_id")).alias("held_out"), "score",
-                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   sample_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` that ``score_quality`` accepts, with all their columns.
+
+    The texts pass through the scoring tasks and are not shuffled. NULL and empty texts, repeated rows and an
+    empty table are treated as there; a column named ``__score`` must not exist.
+    """
+    texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
+    model = docs.sparkSession.sparkContext.broadcast(fitted(texts, labels, sample_rows))
+    scored = measured(docs, text_col, docs.columns, StructField("__score", DoubleType()), lambda values: model.value.score(values))
+    return scored.where(F.col("__score") >= ACCEPTED).drop("__score")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

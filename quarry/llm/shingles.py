@@ -18,16 +18,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
-    """64-bit hashes of the words seen so far; forgets them all beyond about a million."""
+    """64-bit hashes of the words seen so far, in at most about 30 MB.
+
+    Words of over 40 bytes are hashed anew each time; beyond 200,000 others all are forgotten.
+    """
 
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 40:
+            if len(self) >= 200_000:
+                self.clear()
+            self[word] = value
         return value
 
     def by_line(self, text: str) -> tuple[np.ndarray, list[int]]:
         """As ``of``, with the word index at which each line starts."""
-        if len(self) > 1_000_000:
-            self.clear()
         words, starts = [], []
         for line in text.encode("utf-8").translate(_LOWER).split(b"\n"):
             starts.append(len(words))
@@ -36,8 +41,6 @@ class WordHashes(dict):
 
     def of(self, text: str) -> np.ndarray:
         """Hash of every word in order; words end at ASCII white space and A-Z equals a-z."""
-        if len(self) > 1_000_000:
-            self.clear()
         words = text.encode("utf-8").translate(_LOWER).split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
