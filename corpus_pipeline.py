@@ -15,18 +15,13 @@ from quarry.llm.exact_dedup import unique_documents
 from quarry.llm.near_dedup import near_duplicates
 from quarry.llm.packing import pack_documents
 from quarry.llm.passage_dedup import remove_repeated_passages
-from quarry.llm.quality_model import score_quality
+from quarry.llm.quality_model import good_documents
 from quarry.session import checkpoint_dir
 
 
-def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labels, accepts."""
-    scores = score_quality(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return _chosen(docs, scores.where("predicted = 1"))
+    return good_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,7 +31,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document per group of near duplicates."""
-    return _chosen(docs, near_duplicates(docs).where("kept"))
+    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
