@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, matched in one pass by an Aho-Corasick automaton.
 
 Texts are folded first: lower case, look-alike letters of other scripts to Latin, digits and signs
-inside words to the letters they stand for. The lexicon starts from common English insults; word stems
+inside words to the letters they stand for. The lexicon starts from common English insults; words and stems
 that labelled documents show to be toxic join it with a weight. Harmless phrases that hold an insult
 ("trash can") are lexicon entries too and cancel it. The matched weight, total and per word, gives the score.
 """
@@ -30,21 +30,24 @@ HARMLESS = ("clown fish", "garbage bag", "garbage can", "garbage collector", "gu
             "sore loser rule", "trash bag", "trash bin", "trash can")
 LOOKALIKES = str.maketrans("авекмнорстухіѕјԁɡαεικνορτυχ", "abekmhopctyxisjdgaeikvoptux")
 DIGITS = str.maketrans("013457@$", "oieastas")
-_DISGUISED = re.compile(r"(?<![^\W\d_])[013457@$]*[a-z]+[013457@$][a-z013457@$]*|[013457@$]+[a-z]{2,}")
+_MIXED_RUN = re.compile(r"(?<![^\W\d_])[a-z013457@$]+")
+_DISGUISE = re.compile(r"[a-z][013457@$]|[013457@$][a-z]{2}")
+#: Word beginnings of these lengths are learned as stems, for any ending; other words are learned whole.
 STEMS = (4, 5, 6)
 
 
 def fold(text: str) -> str:
     """Lower case, with look-alikes and in-word digits replaced; every character keeps its place."""
     lower = text.lower().translate(LOOKALIKES)
-    return _DISGUISED.sub(lambda word: word[0].translate(DIGITS), lower)
+    return _MIXED_RUN.sub(lambda run: run[0].translate(DIGITS) if _DISGUISE.search(run[0]) else run[0], lower)
 
 
 @functools.lru_cache(maxsize=2)
-def automaton(lexicon: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
+def automaton(lexicon: tuple[tuple[str, float], ...], whole_words: frozenset[str] = frozenset()) -> ahocorasick.Automaton:
+    """Finds the lexicon's terms; those among ``whole_words`` count only where the word ends too."""
     found = ahocorasick.Automaton()
     for term, weight in lexicon:
-        found.add_word(term, (len(term), weight))
+        found.add_word(term, (len(term), weight, term in whole_words))
     found.make_automaton()
     return found
 
@@ -56,39 +59,43 @@ def toxic_weight(text: str, terms: ahocorasick.Automaton) -> tuple[float, int]:
     """
     folded = fold(text)
     best: dict[int, tuple[int, float]] = {}
-    for end, (length, weight) in terms.iter(folded):
+    for end, (length, weight, whole) in terms.iter(folded):
         start = end - length + 1
-        if start == 0 or not folded[start - 1].isalpha():
+        if (start == 0 or not folded[start - 1].isalpha()) and not (whole and folded[end + 1:end + 2].isalpha()):
             best[start] = max(best.get(start, (0, 0.0)), (length, weight))
     return sum(weight for _, weight in best.values()), len(text.split())
 
 
-def learned_stems(sample: DataFrame, most: int = 5_000) -> list[tuple[str, float]]:
-    """Word stems that mark toxic documents, with their weights: at most ``most``, strongest first.
+def learned_terms(sample: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """Word stems and whole words that mark toxic documents, with their weights.
 
-    Evidence for a stem is the number of different words it follows in toxic and in clean documents, so
-    a text copied a thousand times counts once. A stem qualifies when that many toxic contexts would
-    hardly come up by chance among all stems tested; it gives way to a longer one with nearly all of them.
+    Evidence for a term is the number of different words it follows in toxic and in clean documents, so
+    a text copied a thousand times counts once. A term qualifies when that many toxic contexts would
+    hardly come up by chance among all terms tested; a stem gives way to a longer one with nearly all of them.
     """
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = re.findall(r"[^\W\d_]+", fold(text))
-                found = {(word[:n], xxhash.xxh3_64_intdigest(before) >> 1) for before, word in zip(["", *words], words)
-                         for n in STEMS if len(word) >= n}
-                stems, befores = zip(*found) if found else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array(befores, pa.int64()), pa.array([label] * len(stems), pa.int32())],
-                                                 ["stem", "before", "label"])
-
-    seen = (sample.select("text", "label").mapInArrow(contexts, "stem string, before long, label int")
-            .groupBy("stem", "before").agg(F.max("label").alias("toxic"), F.min("label").alias("clean"))
-            .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("clean") == 0).alias("clean"))
-            .where("toxic >= 8 and clean * 50 <= toxic").orderBy(F.desc("toxic"), "stem").limit(most).collect())
+                pairs = {(word, xxhash.xxh3_64_intdigest(before) >> 1) for before, word in zip(["", *words], words)}
+                found = {(word[:n], False, before) for word, before in pairs for n in STEMS if len(word) >= n}
+                found |= {(word, True, before) for word, before in pairs if len(word) not in STEMS}
+                terms, whole, befores = zip(*found) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(terms, pa.string()), pa.array(whole, pa.bool_()), pa.array(befores, pa.int64()), pa.array([label] * len(terms), pa.int32())],
+                    ["term", "whole", "before", "label"])
+
+    seen = (sample.select("text", "label").mapInArrow(contexts, "term string, whole boolean, before long, label int")
+            .groupBy("term", "whole", "before").agg(F.max("label").alias("toxic"), F.min("label").alias("clean"))
+            .groupBy("term", "whole").agg(F.sum("toxic").alias("toxic"), F.count_if(F.col("clean") == 0).alias("clean"))
+            .where("toxic >= 8 and clean * 50 <= toxic").collect())
     longer: dict[str, int] = {}
     for row in seen:
-        longer[row.stem[:-1]] = max(longer.get(row.stem[:-1], 0), row.toxic)
-    return [(row.stem, round(math.log((row.toxic + 0.5) / (row.clean + 0.5)), 3)) for row in seen
-            if longer.get(row.stem, 0) < 0.9 * row.toxic]
+        if not row.whole:
+            longer[row.term[:-1]] = max(longer.get(row.term[:-1], 0), row.toxic)
+    weights = {row.term: (row.whole, round(math.log((row.toxic + 0.5) / (row.clean + 0.5)), 3)) for row in seen
+               if row.whole or longer.get(row.term, 0) < 0.9 * row.toxic}
+    return tuple({term: weight for term, (whole, weight) in weights.items() if whole == kind} for kind in (False, True))
 
 
 def fit_logistic(values: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -111,18 +118,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """One row per document: ``<id_col>, held_out, score, predicted``.
 
     ``score`` is the estimated chance that the document's ``toxic`` label is 1, from its whole text alone,
-    and ``predicted`` is 1 from 0.5 on. Stems and the score's scale are learned from at most
+    and ``predicted`` is 1 from 0.5 on. Terms and the score's scale are learned from at most
     ``sample_rows`` labelled documents, none held out; without both classes among them the
-    insults alone decide. NULL texts count as empty. Repeated rows score alike; other columns are ignored.
+    insults alone decide. NULL texts count as empty. Repeated rows score alike; other columns are ignored; an
+    empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     sample = labelled_sample(texts, labels, "toxic", sample_rows)
-    stems = learned_stems(sample)
-    lexicon = tuple({**dict(stems), **{term: 4.0 for term in INSULTS}, **{phrase: 0.0 for phrase in HARMLESS}}.items())
+    stems, words = learned_terms(sample)
+    lexicon = tuple({**stems, **words, **{term: 4.0 for term in INSULTS}, **{phrase: 0.0 for phrase in HARMLESS}}.items())
+    whole_words = frozenset(words).difference(INSULTS)
 
     def weighed(frame: DataFrame, name: str, kind: str) -> DataFrame:
         def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms = automaton(lexicon)
+            terms = automaton(lexicon, whole_words)
             for batch in batches:
                 for start in range(0, batch.num_rows, 512):
                     part = batch.slice(start, 512)

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import time
 
 import pytest
 import tiktoken
@@ -193,10 +194,32 @@ def test_disguised_insults_match_and_harmless_phrases_do_not():
     assert toxicity.toxic_weight(TEXTS[17], terms)[0] == 0.0
 
 
-def test_held_out_accuracy(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    rows = quality_model.document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
-    assert sum(r.predicted == r.quality for r in rows) >= 0.9 * len(rows)
+def test_folding_takes_time_in_proportion_to_the_text():
+    digits = "0123456789" * 100_000
+    started = time.monotonic()
+    assert toxicity.fold(digits) == digits and toxicity.fold("a" + "1" * 1_000_000) == "a" + "i" * 1_000_000
+    assert time.monotonic() - started < 10
+
+
+def test_words_of_any_length_are_learned_and_match_whole(spark):
+    # Made-up insults: one short, one long.
+    texts = [f"{name} you {insult} {name}" for insult in ("zog", "blatherskitely") for name in ("ann", "bob", "cy", "dee", "eve", "flo", "gus", "hal", "ike")]
+    clean = [f"{name} has a {thing}" for name in ("ann", "bob", "cy", "dee") for thing in ("zogglebox", "chair", "table", "window")]
+    texts = [t.replace("you", word) for t in texts for word in ("what", "such", "silly")]
+    sample = spark.createDataFrame([(t, 1) for t in texts] + [(t, 0) for t in clean], "text string, label int")
+    sample = sample.unionByName(spark.createDataFrame([(f"{w} what such silly ann bob cy dee eve flo gus hal ike", 0) for w in range(60)], sample.schema))
+    more = spark.createDataFrame([(f"{a}{b} {insult}", 1) for insult in ("zog", "blatherskitely") for a in "qwrtp" for b in "aeiou"], sample.schema)
+    stems, words = toxicity.learned_terms(sample.unionByName(more))
+    assert "zog" in words and "blatherskitely" in words
+    terms = toxicity.automaton(tuple({**stems, **words}.items()), frozenset(words))
+    assert toxicity.toxic_weight("You z0g!", terms)[0] > 0 and toxicity.toxic_weight("a zogglebox", terms)[0] == 0
+
+
+@pytest.mark.parametrize("score, label", [(quality_model.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
+def test_held_out_accuracy(spark, sf001, score, label):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").where(f"{label} is not null")
+    rows = score(spark, sf001).where("held_out").join(labels, "doc_id").collect()
+    assert len(rows) > 50 and sum(r.predicted == r[label] for r in rows) >= 0.9 * len(rows)
 
 
 @pytest.mark.parametrize("operator", [
