@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import itertools
 import uuid
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,12 +25,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.marks import marked, opened, packed_map, slots
 from quarry.llm.shingles import mixed
 from quarry.llm.text import whole_text
 from quarry.session import checkpoint_dir, remove_own_path
 
-#: Bits of the map of frequent phrases, 16 MB in all; one Spark bitmap holds 2**15 of them.
-MAP_BITS, BLOCK_BITS = 27, 15
 #: Text is counted in chunks of about this many words, which bounds a worker's memory.
 CHUNK_WORDS = 1_000_000
 #: A-Z to lower case, tabs to spaces, and every character that ends a piece to a full stop.
@@ -85,7 +83,7 @@ class Chunk:
             _, first, n = np.unique(phrases[places], return_index=True, return_counts=True)
             at = places[first]
             parts = [spelling.take(pa.array(ids[at + i])) for i in range(size)]
-            return _batch(langs.take(pa.array(ids[at])), size, pc.binary_join_element_wise(*parts, " "), _slots(hashes[size - 1][at]), n)
+            return _batch(langs.take(pa.array(ids[at])), size, pc.binary_join_element_wise(*parts, " "), slots(hashes[size - 1][at]), n)
 
         if before is None:
             yield _batch(pa.array(self.per_lang.keys(), pa.string()), 0, pa.array([""] * len(self.per_lang)),
@@ -107,19 +105,14 @@ def _active(ids: np.ndarray, hashes: list[np.ndarray], frequent: np.ndarray) ->
     """For 2, 3, ... words: whether the phrase at each place has two frequent phrases one word shorter."""
     found, whole = [], ids > 0
     for own in hashes[:-1]:
-        slots = _slots(own)
-        known = whole & (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+        known = whole & marked(frequent, slots(own))
         whole = known[:-1] & known[1:]
         found.append(whole)
     return found
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-
-
-def _batch(langs: pa.Array, size: int, phrases: pa.Array, slots: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(slots.astype(np.int32)),
+def _batch(langs: pa.Array, size: int, phrases: pa.Array, places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(places.astype(np.int32)),
                                        pa.array(n.astype(np.int64))], ["lang", "size", "phrase", "slot", "n"])
 
 
@@ -138,7 +131,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
 
     def scan(shard: int, now: Broadcast, before: Broadcast | None) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            maps = [np.frombuffer(zlib.decompress(m.value), np.uint8) if m else None for m in (now, before)]
+            maps = [opened(m.value) if m else None for m in (now, before)]
             chunk = Chunk()
             for batch in batches:
                 for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -152,9 +145,9 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
 
         return corpus.where(F.col("shard") == shard).select("lang", "text").mapInArrow(counted, _COUNTS)
 
-    marks = [_frequent_map([])]
-    maps = [spark.sparkContext.broadcast(marks[0])]
     totals = spark.createDataFrame([], f"{_COUNTS}, since int")
+    marks = [packed_map(totals, F.col("slot"))]
+    maps = [spark.sparkContext.broadcast(marks[0])]
     for step in itertools.count():
         found = scan(step % shards, maps[step], maps[step - shards] if step >= shards else None)
         in_progress = F.col("since") > step - shards + 1
@@ -167,11 +160,7 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
             remove_own_path(spark, f"{folder}/{step - 1}")
             if step >= shards:
                 maps[step - shards].destroy()
-        slot = F.col("slot").cast("long")
-        marks.append(_frequent_map(
-            totals.where((F.col("n") >= at_least) & F.col("size").between(1, longest - 1))
-            .groupBy(F.shiftright(slot, BLOCK_BITS).alias("block"))
-            .agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits")).collect()))
+        marks.append(packed_map(totals.where((F.col("n") >= at_least) & F.col("size").between(1, longest - 1)), F.col("slot")))
         if step >= shards - 1 and marks[-1] == marks[-1 - shards]:
             break
         maps.append(spark.sparkContext.broadcast(marks[-1]))
@@ -179,15 +168,6 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     return totals.where((F.col("n") >= at_least) | (F.col("size") == 0)).select("lang", "size", "phrase", "n")
 
 
-def _frequent_map(blocks: list[tuple[int, bytes]]) -> bytes:
-    """The numbered blocks as one compressed bitmap."""
-    whole = bytearray(1 << MAP_BITS - 3)
-    for block, bits in blocks:
-        start = block << BLOCK_BITS - 3
-        whole[start:start + len(bits)] = bits
-    return zlib.compress(whole, 1)
-
-
 def mine_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = 4, at_least: int = 30,
                       contained_percent: int = 80, top: int = 2000, shards: int = 2) -> DataFrame:
     """The ``top`` phrases per language: ``lang, rank, phrase, a, l, r, n, score``.

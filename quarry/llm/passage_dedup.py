@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.marks import marked, opened, packed_map, slot_of, slots
 from quarry.llm.shingles import WordHashes, mixed
 from quarry.llm.text import whole_text
 from quarry.session import checkpoint_dir
@@ -92,8 +94,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+    def hashed(batches: Iterator[pa.RecordBatch], repeats: Broadcast | None = None) -> Iterator[pa.RecordBatch]:
+        """The texts' units; with a map of ``repeats``, only those that it marks."""
+        hashes, repeated = WordHashes(), opened(repeats.value) if repeats else None
         for batch in batches:
             for begin in range(0, batch.num_rows, 512):
                 part = batch.slice(begin, 512)
@@ -103,23 +106,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     starts = unit_starts(words, lines)
                     if len(starts):
                         one, two = unit_digests(words, starts)
-                        rows.append(np.full(len(starts), row))
-                        firsts.append(starts)
-                        counts.append(np.diff(np.append(starts, len(words))))
-                        ones.append(one)
-                        twos.append(two)
-                        again.append(seen_before(one))
+                        use = marked(repeated, slots(one.view(np.uint64))) if repeats else slice(None)
+                        firsts.append(starts[use])
+                        rows.append(np.full(len(firsts[-1]), row))
+                        counts.append(np.diff(np.append(starts, len(words)))[use])
+                        ones.append(one[use])
+                        twos.append(two[use])
+                        again.append(seen_before(one)[use])
                 if rows:
                     numbers = [pa.array(np.concatenate(c), pa.int64()) for c in (firsts, counts, ones, twos)]
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(np.concatenate(rows))), *numbers, pa.array(np.concatenate(again))],
                         ["id", "first", "words", "one", "two", "again"])
 
-    units = texts.mapInArrow(hashed, "id long, first long, words long, one long, two long, again boolean")
-    earliest = (units.groupBy("one", "two")
+    unit = "id long, first long, words long, one long, two long, again boolean"
+    earliest = (texts.mapInArrow(hashed, unit).groupBy("one", "two")
                 .agg(F.min("id").alias("source"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n").checkpoint())
-    repeated = (units.join(earliest, ["one", "two"]).where("id <> source or again")
+    repeats = docs.sparkSession.sparkContext.broadcast(packed_map(earliest, slot_of(F.col("one"))))
+    repeated = (texts.mapInArrow(lambda batches: hashed(batches, repeats), unit).join(earliest, ["one", "two"]).where("id <> source or again")
                 .groupBy("id").agg(F.collect_list(F.struct("first", "words", "source")).alias("units")))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
