@@ -15,10 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sequence import sequence_within_groups
+from quarry.operators.skew import join_per_key
+
 
 @dataclass(frozen=True)
 class QuantileBounds:
@@ -79,6 +83,25 @@ def exact_quantiles_bracketed(df: DataFrame, col: str, probs: Sequence[float], a
     return out
 
 
+def group_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Per ``group``: ``n`` non-NULL values and their exact linearly interpolated quantiles ``q_<i>``.
+
+    Values are ranked within their groups by a range-partitioned scan, and only those at the two ranks around each
+    quantile are gathered, so a group of any size is never held in one task. Groups without values have no row.
+    """
+    present = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
+    values = present.select(group, value, F.xxhash64(*df.columns).alias("__mix"))
+    ranked = sequence_within_groups(values, group, [value, "__mix"], []).select(group, value, (F.col("seq") - 1).alias("__rank"))
+    sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).withColumn("n", F.col("rows"))
+    place = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    around = reduce(lambda a, b: a | b, [F.col("__rank").between(F.floor(p), F.ceil(p)) for p in place])
+    picked = join_per_key(ranked, sizes, [group], ranked.count()).where(around)
+    ends = [f(F.when(F.col("__rank") == edge(p), F.col(value))).alias(f"__{name}_{i}")
+            for i, p in enumerate(place) for name, edge, f in (("low", F.floor, F.min), ("high", F.ceil, F.max))]
+    return picked.groupBy(group, "n").agg(*ends).select(group, "n", *[
+        (F.col(f"__low_{i}") + (F.col(f"__high_{i}") - F.col(f"__low_{i}")) * (p - F.floor(p))).alias(f"q_{i}") for i, p in enumerate(place)])
+
+
 INTEGRAL_TYPES = ("byte", "short", "integer", "long", "date", "boolean")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import source_tag, workspace_path
 from quarry.sinks.files import write_csv, write_parquet
 from quarry.sources import read_table
-from quarry.sources.documents import flatten_foods, flatten_pet_records
+from quarry.sources.documents import daily_value_shares, flatten_foods, flatten_pet_records
 
 # The flat files end their lines with CRLF, like the files users already consume.
 FLAT_FILE_LINE_END = "\r\n"
@@ -38,3 +38,8 @@ def flatten_pets(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Every element of the pet documents' ``pets`` arrays as five text columns, written as CSV."""
     out = _output(spark, "pets", source_dir, output_dir)
     return _write_flat(spark, flatten_pet_records(read_table(spark, source_dir, "pets_json")), out)
+
+
+def food_daily_value_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the recommended daily amount of each nutrient every food covers."""
+    return daily_value_shares(read_table(spark, source_dir, "nutrition_xml"))

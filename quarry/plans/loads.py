@@ -25,7 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.sensor import cleaned_readings
+from quarry.operators.reconcile import differing_keys
+from quarry.plans.sensor import CLEAN_COLUMNS, cleaned_readings
 from quarry.session import overwrite_mode, remove_own_path, run_id
 from quarry.sinks.tables import (LoadResult, conform, create_table_if_absent, empty_partitions, full_refresh,
                                  partition_values, stage)
@@ -148,3 +149,8 @@ def incremental_reload_counts(spark: SparkSession, source_dir: str, days: int =
 def ensure_readings_table(spark: SparkSession, table: str = READINGS_TABLE, location: str | None = None) -> str:
     """Create the partitioned readings table if it does not exist yet."""
     return create_table_if_absent(spark, table, TEMPERATURE_READINGS, location, [READINGS_PARTITION])
+
+
+def reconcile_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading ids whose rows in the exported ``temperature_readings`` differ from the cleaned sensor export."""
+    return differing_keys(cleaned_readings(spark, source_dir), read_table(spark, source_dir, READINGS_TABLE), "id", CLEAN_COLUMNS)

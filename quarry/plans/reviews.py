@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import collapse_space
+from quarry.functions import collapse_space, micros_between, parse_iso_utc
+from quarry.functions.time import MICROS_PER_HOUR
+from quarry.operators.quantiles import group_quantiles
 from quarry.plans import replication
 from quarry.plans.replication import MODERATION_QUEUE, USER_RECOMMENDATIONS
+from quarry.sources import read_table
 
 
 def review_flag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,3 +79,19 @@ def recommendation_product_counts(spark: SparkSession, source_dir: str) -> DataF
         F.sum("pos_sum").alias("pos_sum"),
     )
     return out.select("product_id", "users", "mentions", (F.col("pos_sum") / F.col("mentions")).alias("avg_position"))
+
+
+def moderation_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per submission day: reviews, decided and waiting ones, and hours until the first decision.
+
+    Median and 95th percentile are exact. Repeated and reversed decisions count for nothing after the first.
+    """
+    first = (read_table(spark, source_dir, "moderation_decisions_src").groupBy("review_id")
+             .agg(F.min(parse_iso_utc("decided_at")).alias("decided_at")))
+    rows = (replication.reviews(spark, source_dir).where(F.col("submitted_at").isNotNull())
+            .select("review_id", "submitted_at", F.to_date("submitted_at").alias("day")).join(first, "review_id", "left")
+            .select("review_id", "day", (micros_between("submitted_at", "decided_at") / float(MICROS_PER_HOUR)).alias("hours")))
+    days = rows.groupBy("day").agg(F.count(F.lit(1)).alias("reviews"), F.count("hours").alias("decided"), F.max("hours").alias("max_hours"))
+    return (days.join(group_quantiles(rows, "day", "hours", [0.5, 0.95]).drop("n"), "day", "left")
+            .select("day", "reviews", "decided", (F.col("reviews") - F.col("decided")).alias("waiting"),
+                    F.col("q_0").alias("median_hours"), F.col("q_1").alias("p95_hours"), "max_hours"))

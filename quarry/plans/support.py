@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import minutes_between, parse_iso_utc
+from quarry.operators.sequence import sequence_within_groups
 from quarry.plans import replication
 from quarry.plans.replication import SUPPORT_TICKETS
+from quarry.sources import read_collection
 
 
 def ticket_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,3 +93,23 @@ def ticket_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     by_day = changes.unionByName(calendar).groupBy("issue_type", "day").agg(F.sum("change").alias("change"))
     running = Window.partitionBy("issue_type").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return by_day.select("day", "issue_type", F.sum("change").over(running).alias("backlog"))
+
+
+def support_ticket_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state a ticket went through, as numbered versions that point to the next one.
+
+    A document starts a version when its user, status or issue type differs from the ticket's document before
+    it. Documents are compared with their predecessor by a range-partitioned scan, so a ticket with
+    very many documents is spread over several tasks; so are its versions when they are numbered.
+    """
+    state = ["user_id", "status", "issue_type"]
+    docs = read_collection(spark, source_dir, SUPPORT_TICKETS.source).select("ticket_id", F.col("_id").alias("first_id"), *state)
+    followed = sequence_within_groups(docs, "ticket_id", ["first_id"], state)
+    same = F.lit(True)
+    for column in state:
+        same = same & F.col(column).eqNullSafe(F.col(f"prev_{column}"))
+    versions = sequence_within_groups(followed.where((F.col("seq") == 1) | ~same).select(docs.columns), "ticket_id", ["first_id"], [])
+    following = versions.select("ticket_id", (F.col("seq") - 1).alias("seq"), F.col("first_id").alias("next_id"))
+    return (versions.join(following, ["ticket_id", "seq"], "left")
+            .select("ticket_id", F.col("seq").cast("int").alias("version"), *state, "first_id", "next_id",
+                    F.col("next_id").isNull().alias("is_current")))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import text_or_empty
+from quarry.functions import strip_space, text_or_empty
 
 _TEXT = "ARRAY<STRING>"
 
@@ -35,6 +35,11 @@ NUTRITION_DOCUMENT = (
     ">>"
 )
 
+#: Nutrients that the daily values list, by tag.
+DAILY_NUTRIENTS = ("total-fat", "saturated-fat", "cholesterol", "sodium", "carb", "fiber", "protein")
+DAILY_VALUES_DOCUMENT = "`daily-values` ARRAY<STRUCT<" + ", ".join(
+    f"`{tag}`: ARRAY<STRUCT<_VALUE: STRING, _units: STRING>>" for tag in DAILY_NUTRIENTS) + ">>"
+
 PETS_DOCUMENT = (
     "pets ARRAY<STRUCT<name: STRING, species: STRING, favFoods: ARRAY<STRING>, "
     "birthYear: BIGINT, photo: STRING>>"
@@ -89,6 +94,30 @@ def flatten_foods(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
     )
 
 
+def _number(text: Column) -> Column:
+    """Plain digits with an optional decimal part as a number; NULL for anything else."""
+    bare = strip_space(text)
+    return F.when(bare.rlike(r"^[0-9]+(\.[0-9]+)?\z"), bare.cast("double"))
+
+
+def daily_value_shares(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Per food and nutrient, the food's amount as a percentage of the daily value in the same document.
+
+    Both are joined by document inside one row, so nothing is shuffled. Missing or unreadable numbers and
+    daily values of 0 give no row.
+    """
+    daily = F.from_xml(F.col(xml_col), DAILY_VALUES_DOCUMENT)
+    parsed = docs.select("doc_id", F.from_xml(F.col(xml_col), NUTRITION_DOCUMENT).alias("d"), _first(daily["daily-values"]).alias("daily"))
+    foods = parsed.select("doc_id", "daily", F.posexplode("d.food").alias("pos", "food"))
+    nutrients = F.explode(F.array(*[
+        F.struct(F.lit(tag).alias("nutrient"), _number(_food_value(F.col("food"), (tag,))).alias("amount"),
+                 _number(_first(F.col("daily").getField(tag)).getField("_VALUE")).alias("daily_value")) for tag in DAILY_NUTRIENTS]))
+    return (foods.select("doc_id", (F.col("pos") + 1).cast("int").alias("food_index"),
+                         text_or_empty(_food_value(F.col("food"), ("name",))).alias("name"), nutrients.alias("n"))
+            .select("doc_id", "food_index", "name", "n.*").where("amount is not null and daily_value > 0")
+            .withColumn("percent", 100 * F.col("amount") / F.col("daily_value")))
+
+
 def flatten_pet_records(docs: DataFrame, json_col: str = "json") -> DataFrame:
     """One row per element of each document's top-level ``pets`` array.
 

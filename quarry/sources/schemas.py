@@ -66,6 +66,9 @@ MODERATION_QUEUE = (
     "moderation_status STRING, flags_list STRING, submitted_at TIMESTAMP_NTZ"
 )
 
+EVENT_SESSIONS_SRC = "link_id BIGINT, event_id STRING, session_id STRING"
+MODERATION_DECISIONS_SRC = "decision_id BIGINT, review_id STRING, decision STRING, decided_at STRING"
+
 DM_USER_ACTIVITY = (
     "user_id STRING, total_sessions BIGINT, total_session_duration_min DECIMAL(18,2), "
     "avg_session_duration_min DECIMAL(18,2), total_pages_visited BIGINT, "

@@ -19,6 +19,8 @@ COLLECTION_SCHEMAS = {
     "support_tickets_src": schemas.SUPPORT_TICKETS_SRC,
     "user_recommendations_src": schemas.USER_RECOMMENDATIONS_SRC,
     "moderation_queue_src": schemas.MODERATION_QUEUE_SRC,
+    "event_sessions_src": schemas.EVENT_SESSIONS_SRC,
+    "moderation_decisions_src": schemas.MODERATION_DECISIONS_SRC,
     "nutrition_xml": schemas.NUTRITION_XML,
     "pets_json": schemas.PETS_JSON,
 }

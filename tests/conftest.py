@@ -20,7 +20,8 @@ from quarry.session import build_session
 
 INPUT_TABLES = [
     "iot_readings", "temperature_readings", "user_sessions_src", "event_logs_src", "support_tickets_src",
-    "user_recommendations_src", "moderation_queue_src", "nutrition_xml", "pets_json",
+    "user_recommendations_src", "moderation_queue_src", "nutrition_xml", "pets_json", "event_sessions_src",
+    "moderation_decisions_src",
 ]
 
 
