@@ -88,34 +88,38 @@ def reload_counts(target: DataFrame, source: DataFrame, cutoff: dt.date | None)
 
 def reload_recent_days(spark: SparkSession, source: DataFrame, table: str = READINGS_TABLE,
                        days: int = RELOAD_DAYS) -> ReloadResult:
-    """Reload the trailing window of ``source`` into the (existing) partitioned readings table."""
+    """Reload the trailing window of ``source`` into the (existing) partitioned readings table.
+
+    ``source`` is computed once and staged; its last day and the reloaded rows are read from there.
+    """
     if not spark.catalog.tableExists(table):
         raise ValueError(f"{table} must exist before a reload")
-    cutoff = reload_cutoff(source, days)
-    deleted, kept = target_counts(spark.table(table), cutoff)
-    result = ReloadResult(cutoff, deleted, 0, kept)
-    if cutoff is None:
-        return result
-    recent = conform(source.where(F.col("date") >= F.lit(cutoff)), TEMPERATURE_READINGS)
-    staged_path, staged_rows = stage(spark, recent, table)
+    staged_path, _ = stage(spark, conform(source, TEMPERATURE_READINGS), table)
     try:
+        everything = spark.read.schema(TEMPERATURE_READINGS).parquet(staged_path)
+        cutoff = reload_cutoff(everything, days)
+        result = ReloadResult(cutoff, 0, 0, 0)
+        result.deleted_rows, result.kept_rows = target_counts(spark.table(table), cutoff)
+        if cutoff is None:
+            return result
         names = ", ".join(f"`{c}`" for c in column_names(TEMPERATURE_READINGS))
-        staged = spark.read.parquet(staged_path)
+        staged = everything.where(F.col("date") >= F.lit(cutoff))
         view = f"__quarry_reload_{run_id()}"
         staged.createOrReplaceTempView(view)
         with overwrite_mode(spark, "dynamic"):
             spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (date) "
                       f"SELECT /*+ REBALANCE(date) */ {names} FROM {view}")
-        reloaded = {r["date"].isoformat() for r in staged.select("date").distinct().collect()}
+        per_day = staged.groupBy("date").count().collect()
+        reloaded = {r["date"].isoformat() for r in per_day}
         spark.catalog.dropTempView(view)
         stale = [v for v in partition_values(spark, table, READINGS_PARTITION)
                  if v >= cutoff.isoformat() and v not in reloaded]
         empty_partitions(spark, table, READINGS_PARTITION, sorted(stale))
         spark.catalog.refreshTable(table)
+        result.inserted_rows = sum(r["count"] for r in per_day)
+        return result
     finally:
         remove_own_path(spark, staged_path)
-    result.inserted_rows = staged_rows
-    return result
 
 
 def load_readings_incremental(readings: DataFrame, table: str = READINGS_TABLE, days: int = RELOAD_DAYS) -> ReloadResult:

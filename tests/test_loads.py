@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import loads, sensor
 from quarry.plans.reference_sql import reference_sql
+from quarry.sinks.tables import LoadError, create_table_if_absent, full_refresh, replace_table_as
 from quarry.sources.schemas import TEMPERATURE_READINGS
 from tests.conftest import assert_matches_sql, assert_same_rows
 
@@ -67,6 +68,29 @@ def test_full_load_replaces_everything_and_is_repeatable(spark, sf001, scratch):
     assert files.count() == files.select("date").distinct().count()  # small days are one file each
 
 
+@pytest.mark.parametrize("partition_by", [[], ["date"]])
+def test_a_table_registered_again_has_its_last_load(spark, scratch, partition_by):
+    name, where = f"registered_again_{len(partition_by)}", str(scratch / f"again-{len(partition_by)}")
+    for days in (range(1, 9), range(3, 6)):
+        rows = spark.createDataFrame(_rows(days, "r"), TEMPERATURE_READINGS)
+        full_refresh(spark, rows, name, TEMPERATURE_READINGS, location=where, partition_by=partition_by)
+    with pytest.raises(LoadError):
+        full_refresh(spark, rows.unionByName(rows), name, TEMPERATURE_READINGS, ["id"], location=where, partition_by=partition_by)
+    before = sorted(tuple(r) for r in spark.table(name).collect())
+    spark.sql(f"DROP TABLE {name}")
+    create_table_if_absent(spark, name, TEMPERATURE_READINGS, where, partition_by)
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == before and len(before) == 3
+
+
+def test_a_reader_keeps_the_old_mart_until_the_new_one_is_there(spark, scratch):
+    replace_table_as(spark, spark.range(3), "mart_check", str(scratch / "mart"))
+    old = spark.table("mart_check")
+    replace_table_as(spark, spark.range(5), "mart_check", str(scratch / "mart"))
+    assert (old.count(), spark.table("mart_check").count()) == (3, 5)
+    replace_table_as(spark, spark.range(2).selectExpr("id", "'x' as other"), "mart_check", str(scratch / "mart"))
+    assert spark.table("mart_check").columns == ["id", "other"] and spark.table("mart_check").count() == 2
+
+
 def test_full_load_refuses_empty_source_and_keeps_rows(spark, scratch):
     table = _table(spark, "full_load_guard", _rows(range(1, 3), "keep"), scratch)
     with pytest.raises(Exception):

@@ -56,5 +56,6 @@ def test_reload_window_prunes_partitions(spark, scratch):
     recent = spark.table(table).where(F.col("date") >= F.lit(dt.date(2025, 1, 25)))
     plan = plan_text(recent)
     assert "PartitionFilters: [isnotnull(date" in plan
-    assert recent.inputFiles() and all("date=2025-01-2" in f for f in recent.inputFiles())
-    assert len({f.split("date=")[1][:10] for f in recent.inputFiles()}) == 4
+    assert len(recent.collect()) == 4
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 4
