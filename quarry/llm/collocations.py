@@ -73,8 +73,8 @@ class Chunk:
         """
         ids = np.concatenate(self.texts)
         spelling, langs = pa.array(self.words, pa.binary()).cast(pa.string()), pa.array(self.langs, pa.string())
-        own = np.fromiter((xxhash.xxh3_64_intdigest(word, xxhash.xxh3_64_intdigest(lang.encode()))
-                           for word, lang in zip(self.words, self.langs)), np.uint64, len(self.words))[ids]
+        seeds = {lang: xxhash.xxh3_64_intdigest(lang.encode()) for lang in set(self.langs)}
+        own = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words, map(seeds.__getitem__, self.langs)), np.uint64, len(self.words))[ids]
         hashes = [own]
         for size in range(2, longest + 1):
             hashes.append(mixed(hashes[-1][:-1] + own[size - 1:]))
@@ -93,9 +93,13 @@ class Chunk:
         if before is not None:
             active = [new & ~old for new, old in zip(active, _active(ids, hashes, before))]
         pairs = ids[:-1] << 32 | ids[1:]
-        if any(new.any() for new in active[1:]):
-            numbers = np.unique(pairs, return_inverse=True)[1]
-            longer = [numbers[:-1] << 32 | ids[2:], numbers[:-2] << 32 | numbers[2:]]
+        numbers = np.zeros(len(pairs), np.int64)
+        used = np.zeros(len(pairs), bool)
+        for size, new in enumerate(active[1:], 3):
+            used[:len(new)] |= new
+            used[size - 2:] |= new
+        numbers[used] = np.unique(pairs[used], return_inverse=True)[1]
+        longer = [numbers[:-1] << 32 | ids[2:], numbers[:-2] << 32 | numbers[2:]]
         for size, new in enumerate(active, 2):
             if new.any():
                 yield rows(np.flatnonzero(new), size, pairs if size == 2 else longer[size - 3])
