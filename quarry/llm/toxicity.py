@@ -30,7 +30,7 @@ HARMLESS = ("clown fish", "garbage bag", "garbage can", "garbage collector", "gu
             "sore loser rule", "trash bag", "trash bin", "trash can")
 LOOKALIKES = str.maketrans("авекмнорстухіѕјԁɡαεικνορτυχ", "abekmhopctyxisjdgaeikvoptux")
 DIGITS = str.maketrans("013457@$", "oieastas")
-_MIXED_RUN = re.compile(r"(?<![^\W\d_])[a-z013457@$]+")
+_MIXED_RUN = re.compile(r"(?<![^\W\d_])[a-z]*+[013457@$][a-z013457@$]*+")
 _DISGUISE = re.compile(r"[a-z][013457@$]|[013457@$][a-z]{2}")
 #: Word beginnings of these lengths are learned as stems, for any ending; other words are learned whole.
 STEMS = (4, 5, 6)
