@@ -41,7 +41,7 @@ class WordTokens:
     ``memory`` bytes; then all are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, memory: int = 40_000_000):
+    def __init__(self, tokenizer_json: str, memory: int = 200_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
