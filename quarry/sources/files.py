@@ -32,14 +32,17 @@ def scan_json_array(spark: SparkSession, path: str, field: str, element_schema:
     return docs.select(F.inline(F.col(field)))
 
 
-def scan_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, breaks_in_fields: bool = True) -> DataFrame:
     """Read a headed CSV as text and pick and cast columns *by header name*.
 
     Spark applies a declared CSV schema by position; reading as text first means a reordered or
     extended file still maps its columns correctly. ``columns`` maps header names to Spark types;
     header names may contain characters such as ``/``.
+
+    Quoted fields may hold line breaks, so each file is read by one task. Where none does, pass
+    ``breaks_in_fields=False``: large files are then split over many tasks.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", breaks_in_fields)
            .option("inferSchema", False).csv(path))
     if not columns:
         return raw

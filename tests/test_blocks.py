@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry import functions as QF
 from quarry.operators import transforms as T
+from quarry.session import SessionConf
 from quarry.sinks import tables as sinks
 from quarry.sources import files
 from tests.conftest import assert_same_rows
@@ -187,3 +188,14 @@ def test_overwrite_mode_survives_parallel_loads(spark):
         assert spark.conf.get(key).lower() == "dynamic"
     finally:
         spark.conf.set(key, before)
+
+
+def test_csv_without_breaks_in_fields_is_split_over_tasks(spark, scratch):
+    path = scratch / "large.csv"
+    path.write_text("id,name\n" + "".join(f'{i},"a, ""b"" {i}"\n' for i in range(20_000)))
+    with SessionConf(spark, {"spark.sql.files.maxPartitionBytes": "65536", "spark.sql.files.openCostInBytes": "0"}):
+        whole = files.scan_csv(spark, str(path), {"id": "int", "name": "string"})
+        split = files.scan_csv(spark, str(path), {"id": "int", "name": "string"}, breaks_in_fields=False)
+        parts = [f.groupBy(F.spark_partition_id()).count().count() for f in (whole, split)]
+        assert parts[0] == 1 and parts[1] > 3
+        assert sorted(split.collect()) == sorted(whole.collect()) and split.count() == 20_000
