@@ -41,45 +41,61 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFram
     return out.select(*[F.col("q")[i].alias(f"q_{i}") for i in range(len(probs))], "n")
 
 
-def exact_quantiles_bracketed(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000) -> list[float | None]:
+def exact_quantiles_bracketed(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000,
+                              gathered: int = 100_000) -> list[float | None]:
     """Exact linearly interpolated quantiles for columns with very many distinct values.
 
-    ``percentile`` merges a value -> count map in one task, which suits small value domains. Here:
+    ``percentile`` merges a value -> count map in one task, which suits small value domains. Here each
+    target rank has an open interval of values that holds it, at first all of them. While an interval holds
+    more than ``gathered`` values, approximate quantiles a little below and above the rank cut it down to
+    about ``6 / accuracy`` of its size, and counting confirms on which side of the cuts the rank lies. Only
+    what is left is sorted, so no task holds more than ``gathered`` values for a rank, whatever the input.
 
-    1. one pass: ``n`` and approximate values a little below and above each target rank (the
-       Greenwald-Khanna summary's rank error is at most ``n / accuracy``);
-    2. one pass: for each quantile, how many values fall below its bracket and inside it, which
-       confirms that the bracket holds the target ranks (otherwise ``percentile`` is used);
-    3. per quantile, the bracketed values only (about ``4 n / accuracy`` rows) are sorted across
-       the cluster and the two neighbours at ranks ``floor`` and ``ceil`` of ``q * (n - 1)`` read.
-
-    Returns one value per probability (None when there are no values).
+    Returns one value per probability (None when there are no values). NULL and NaN are ignored.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    margin = 2.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, q + d)) for q in probs for d in (-margin, margin)})
-    head = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("v", edges, accuracy).alias("e")).first()
-    n = int(head["n"])
+    v = F.col("v")
+    values = df.select(F.col(col).cast("double").alias("v")).where(v.isNotNull() & ~F.isnan("v"))
+    n = values.count()
     if n == 0:
         return [None for _ in probs]
-    at = dict(zip(edges, head["e"]))
-    brackets = [(at[min(1.0, max(0.0, q - margin))], at[min(1.0, max(0.0, q + margin))]) for q in probs]
-    counts = values.agg(*[
-        F.struct(F.count_if(F.col("v") < lo).alias("below"), F.count_if(F.col("v").between(lo, hi)).alias("inside"))
-        for lo, hi in brackets]).first()
+
+    def inside(low: float | None, high: float | None) -> Column:
+        return (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high)
+
+    found: dict[int, float] = {}
+    # rank -> interval's ends, values before it, values in it
+    spans = {int(side(q * (n - 1))): (None, None, 0, n) for q in probs for side in (math.floor, math.ceil)}
+    while wide := {rank: span for rank, span in spans.items() if span[3] > gathered}:
+        cuts = values.agg(*[
+            F.percentile_approx(F.when(inside(low, high), v),
+                                [min(1.0, max(0.0, (rank - before) / size + by / accuracy)) for by in (-2, 2)], accuracy)
+            for rank, (low, high, before, size) in wide.items()]).first()
+        counts = values.agg(*[
+            F.array(F.count_if(inside(low, a)), F.count_if(v == a), F.count_if(inside(a, b)), F.count_if((v == b) & (v > a)))
+            for (low, _, _, _), (a, b) in zip(wide.values(), cuts)]).first()
+        for (rank, (low, high, before, size)), (a, b), (under, at_a, between, at_b) in zip(wide.items(), cuts, counts):
+            del spans[rank]
+            place = rank - before
+            if place < under:
+                spans[rank] = (low, a, before, under)
+            elif place < under + at_a:
+                found[rank] = a
+            elif place < under + at_a + between:
+                spans[rank] = (a, b, before + under + at_a, between)
+            elif place < under + at_a + between + at_b:
+                found[rank] = b
+            else:
+                passed = under + at_a + between + at_b
+                spans[rank] = (b, high, before + passed, size - passed)
+    if spans:
+        left = values.agg(*[F.get(F.sort_array(F.collect_list(F.when(inside(low, high), v))), F.lit(rank - before))
+                            for rank, (low, high, before, _) in spans.items()]).first()
+        found |= dict(zip(spans, left))
     out = []
-    for q, (lo, hi), c in zip(probs, brackets, counts):
-        pos = q * (n - 1)
-        first, last = int(math.floor(pos)), int(math.ceil(pos))
-        below, inside = int(c["below"]), int(c["inside"])
-        if not (below <= first and last < below + inside):
-            fallback = exact_quantiles(df.select(F.col(col).cast("double").alias("v")), "v", [q]).first()
-            out.append(fallback["q_0"])
-            continue
-        window = values.where(F.col("v").between(lo, hi)).orderBy("v").offset(first - below).limit(last - first + 1)
-        picked = [r["v"] for r in window.collect()]
-        low, high = picked[0], picked[-1]
-        out.append(low + (high - low) * (pos - first))
+    for q in probs:
+        place = q * (n - 1)
+        low, high = found[math.floor(place)], found[math.ceil(place)]
+        out.append(low if low == high else low + (high - low) * (place - math.floor(place)))
     return out
 
 

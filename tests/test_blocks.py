@@ -157,9 +157,10 @@ def test_bracketed_quantiles_equal_exact(spark):
     probs = [0.0, 0.05, 0.5, 0.95, 1.0]
     for df in cases:
         exact = exact_quantiles(df, "x", probs).first()
-        got = exact_quantiles_bracketed(df, "x", probs, accuracy=1000)
-        for i, value in enumerate(got):
-            assert value == pytest.approx(exact[f"q_{i}"], rel=1e-12, abs=1e-9)
+        # with room for three values the interval is narrowed until hardly anything is left to sort
+        for got in (exact_quantiles_bracketed(df, "x", probs, accuracy=1000), exact_quantiles_bracketed(df, "x", probs, 100, gathered=3)):
+            for i, value in enumerate(got):
+                assert value == pytest.approx(exact[f"q_{i}"], rel=1e-12, abs=1e-9)
 
 
 def test_day_first_time_with_a_final_line_break_is_rejected(spark):
