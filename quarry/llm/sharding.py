@@ -8,11 +8,12 @@ covers a narrow range of each column and readers that filter on any of them can
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.numbering import numbered
 from quarry.llm.text import whole_text
+from quarry.session import checkpoint_dir
 
 
 def hilbert_position(cell: tuple[int, ...], bits: int) -> int:
@@ -46,30 +47,48 @@ def hilbert_position(cell: tuple[int, ...], bits: int) -> int:
     return position
 
 
-def _ordinal(docs: DataFrame, name: str) -> Column:
-    """A number that orders like the column: strings by their first six UTF-8 bytes."""
-    kind = dict(docs.dtypes)[name]
-    if kind == "string":
-        head = F.rpad(F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 12), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def text_cuts(docs: DataFrame, name: str, steps: int) -> list[str]:
+    """Up to ``steps - 1`` values of a string column that split its rows into nearly equal runs.
+
+    Whole strings count, however much of their beginning they share. Distinct values with their row counts are
+    sorted by range; each range adds up its own, and only the ranges' totals and the cuts reach the driver.
+    """
+    checkpoint_dir(docs.sparkSession)
+    values = (docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint())
+    starts, total = [], 0
+    for part, rows in sorted(tuple(r) for r in values.groupBy("part").agg(F.sum("n")).collect()):
+        starts.append((part, total))
+        total += rows
+    if not total:
+        return []
+    offsets = docs.sparkSession.createDataFrame(starts, "part int, start long")
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    steps_before, steps_upto = ((rows * steps / F.lit(total)).cast("long") for rows in (F.col("upto") - F.col("n"), F.col("upto")))
+    return [r.value for r in values.join(F.broadcast(offsets), "part").withColumn("upto", upto)
+            .where((steps_upto > steps_before) & (F.col("upto") < total)).select("value").collect()]
 
 
 def curve_order(docs: DataFrame, dimensions: list[str], bits: int = 4) -> DataFrame:
     """``docs`` with ``curve_index``, the Hilbert position of its quantised ``dimensions``.
 
-    Each dimension is cut at up to ``2**bits - 1`` approximate quantiles of all rows; NULL takes the
-    lowest step. The curve's table has ``2**(bits * dimensions)`` entries whatever the data size.
+    Each dimension is cut at up to ``2**bits - 1`` quantiles of all rows, approximate ones for numbers; NULL
+    takes the lowest step. The curve's table has ``2**(bits * dimensions)`` entries whatever the data size.
     """
     steps = 2 ** bits
     marks = [i / steps for i in range(1, steps)]
-    found = docs.agg(*[F.percentile_approx(_ordinal(docs, d), marks, 10_000).alias(f"cut{i}")
-                       for i, d in enumerate(dimensions)]).first()
+    texts = {name for name, kind in docs.dtypes if kind == "string"}
+    numbers = [d for d in dimensions if d not in texts]
+    found = {d: text_cuts(docs, d, steps) for d in dimensions if d in texts}
+    if numbers:
+        row = docs.agg(*[F.percentile_approx(F.col(d).cast("double"), marks, 10_000) for d in numbers]).first()
+        found |= {d: cuts or [] for d, cuts in zip(numbers, row)}
     cell = F.lit(0)
-    for i, name in enumerate(dimensions):
+    for name in dimensions:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
         coordinate = F.lit(0)
-        for cut in sorted(set(found[i] or [])):
-            coordinate = coordinate + F.when(_ordinal(docs, name) > cut, 1).otherwise(0)
+        for cut in set(found[name]):
+            coordinate = coordinate + F.when(value > cut, 1).otherwise(0)
         cell = cell * steps + coordinate
     count = len(dimensions)
     curve = [hilbert_position(tuple((c >> (bits * (count - 1 - i))) & (steps - 1) for i in range(count)), bits)
