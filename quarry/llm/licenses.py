@@ -1,9 +1,10 @@
 """Detecting licence statements in documents with ordered signature rules.
 
 A text becomes one line of lower-case words separated by single spaces, so every rule is a pattern over
-words. Rules run from the most to the least specific, each only on texts that hold its keyword. What a
-rule matches is taken out of the text before the next rule looks, so a general detection lying inside a
-specific one ("apache license" inside "apache license version 2 0") never appears beside it.
+words. Rules are listed from the most to the least specific, and each looks only at texts that hold its
+keyword. A detection is dropped if it lies within one of an earlier rule, so a general statement inside a
+specific one ("apache license" inside "apache license version 2 0") never appears beside it, while
+statements that merely overlap are both reported.
 """
 
 from __future__ import annotations
@@ -122,6 +123,9 @@ STATEMENTS = (
 )
 
 
+DETECTIONS = "array<struct<label:string,start:int,end:int,confidence:double>>"
+
+
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in the order they run: label, keyword, pattern over words, confidence."""
     link = "(?: licen[sc]e)?(?: version| v)? ?"
@@ -155,12 +159,47 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _places(line: Column, rules: Column) -> Column:
+    """Where each rule matches, in word numbers, by start and then longest first."""
+    def of_rule(rule: Column) -> Column:
+        # "#" and "~" cannot occur in words, so they mark a match's first and last word
+        words = F.split(F.regexp_replace(line, rule["pattern"], F.lit(" #$1~")), " ")
+        numbers = F.transform(words, lambda word, at: F.struct(word.alias("word"), at.alias("at")))
+        starts = F.transform(F.filter(numbers, lambda n: F.startswith(n["word"], F.lit("#"))), lambda n: n["at"] - 1)
+        ends = F.transform(F.filter(numbers, lambda n: F.endswith(n["word"], F.lit("~"))), lambda n: n["at"])
+        return F.zip_with(starts, ends, lambda start, end: F.struct(
+            start.alias("start"), (-end).alias("back"), rule["rule"].alias("rule"), rule["label"].alias("label"),
+            rule["confidence"].alias("confidence")))
+    return F.array_sort(F.flatten(F.transform(rules, of_rule)))
+
+
+def _uncontained(places: Column) -> Column:
+    """The first place of every label that is not within a match of an earlier rule.
+
+    One pass in order of ``places`` keeps only the matches that reach beyond the current start, so its
+    state is bounded by the rules, however many matches a text has.
+    """
+    nothing = F.struct(F.array().cast("array<struct<back:int,rule:int>>").alias("open"), F.array().cast(DETECTIONS).alias("found"))
+
+    def step(state: Column, place: Column) -> Column:
+        still = F.filter(state["open"], lambda o: -o["back"] > place["start"])
+        hidden = F.exists(still, lambda o: (o["back"] <= place["back"]) & (o["rule"] < place["rule"]))
+        known = F.exists(state["found"], lambda f: f["label"] == place["label"])
+        return F.struct(
+            F.array_append(still, F.struct(place["back"].alias("back"), place["rule"].alias("rule"))).alias("open"),
+            F.when(hidden | known, state["found"]).otherwise(F.array_append(state["found"], F.struct(
+                place["label"].alias("label"), place["start"].alias("start"), (-place["back"]).alias("end"),
+                place["confidence"].alias("confidence")))).alias("found"))
+    return F.aggregate(places, nothing, step, lambda state: state["found"])
+
+
 def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``<id_col>, n_words, n_base, first_word, last_word, base_labels, labels, score``.
+    """One row per document: ``<id_col>, n_words, n_base, first_word, last_word, base_labels, labels, score, detections``.
 
     ``n_base`` counts the places of the fixed phrases, ``first_word`` and ``last_word`` are the smallest and
     largest word index where one starts (NULL without any). ``labels`` adds what the signature rules
     find; both label lists are distinct, sorted and comma-joined, and empty without a detection.
+    ``detections`` has the first place of each such label, from word ``start`` up to but not including ``end``.
     ``score`` is the confidence of the surest detection, 0 without any. NULL and empty texts have no
     words and no labels. Repeated rows are judged alike; other columns are ignored.
     """
@@ -178,31 +217,29 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     base = F.filter(F.array(*[F.when(c > 0, F.lit(label)) for c, label in zip(counts, PHRASES.values())]),
                     lambda label: label.isNotNull())
 
-    rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f" {keyword}").alias("keyword"),
-                               F.lit(f" (?:{pattern})(?= )").alias("pattern"), F.lit(confidence).alias("confidence"))
-                      for label, keyword, pattern, confidence in signature_rules()])
-    nothing = F.struct(line.alias("rest"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     # every keyword is looked up once; a text without any runs no rule
-    keywords = F.array(*[F.lit(f" {keyword}") for keyword in sorted({rule[1] for rule in signature_rules()})])
+    signatures = signature_rules()
+    keywords = F.array(*[F.lit(f" {keyword}") for keyword in sorted({rule[1] for rule in signatures})])
     present = F.filter(keywords, lambda keyword: F.contains(line, keyword))
-    detected = F.transform(F.array(present), lambda found: F.aggregate(
-        F.filter(rules, lambda rule: F.array_contains(found, rule["keyword"])), nothing,
-        lambda so_far, rule: F.when(
-            F.regexp_like(so_far["rest"], rule["pattern"]),
-            F.struct(F.regexp_replace(so_far["rest"], rule["pattern"], F.lit(" #")).alias("rest"),
-                     F.array_append(so_far["labels"], rule["label"]).alias("labels"),
-                     F.greatest(so_far["score"], rule["confidence"]).alias("score"))).otherwise(so_far)))[0]
+    rules = F.array(*[F.struct(F.lit(number).alias("rule"), F.lit(label).alias("label"), F.lit(f" {keyword}").alias("keyword"),
+                               F.lit(f" ({pattern})(?= )").alias("pattern"), F.lit(confidence).alias("confidence"))
+                      for number, (label, keyword, pattern, confidence) in enumerate(signatures)])
+    detected = F.transform(F.array(present), lambda found: F.filter(
+        rules, lambda rule: F.array_contains(found, rule["keyword"]) & F.regexp_like(line, rule["pattern"])))[0]
     frame = (frame.withColumn("__base", base)
              .withColumn("n_base", sum(counts, F.lit(0)).cast("long"))
              .withColumn("first_word", F.least(*firsts).cast("long"))
              .withColumn("last_word", F.greatest(*lasts).cast("long"))
-             .withColumn("__found", detected))
-    labels = F.array_union("__base", "__found.labels")
+             .withColumn("__rules", detected)
+             .withColumn("detections", F.when(F.size("__rules") > 0, _uncontained(_places(line, F.col("__rules"))))
+                         .otherwise(F.array().cast(DETECTIONS))))
+    labels = F.array_union("__base", "detections.label")
     return frame.select(
         id_col, "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort("__base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
-        F.greatest("__found.score", F.when(F.size("__base") > 0, 0.5).otherwise(0.0)).alias("score"))
+        F.greatest(F.array_max("detections.confidence"), F.when(F.size("__base") > 0, 0.5).otherwise(0.0)).alias("score"),
+        "detections")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

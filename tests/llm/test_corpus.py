@@ -110,6 +110,23 @@ def test_short_licence_statements_need_no_other_word(spark):
     assert {list(wanted)[r.doc_id]: r.labels for r in rows} == wanted and all(r.score > 0 for r in rows)
 
 
+def test_overlapping_statements_are_both_reported_and_contained_ones_are_not(spark):
+    wanted = {
+        "may not be copied without warranty of any kind": [("no-warranty", 4, 9), ("proprietary", 0, 5)],
+        "the Apache License, Version 2.0 applies": [("apache-2.0", 1, 6)],
+        "Apache License, Version 2.0. Also an apache license": [("apache", 7, 9), ("apache-2.0", 0, 5)],
+        "GPL 3, gpl v2, gpl 3": [("gpl-2.0", 2, 4), ("gpl-3.0", 0, 2)],
+    }
+    rows = licenses.detect_licenses(spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")).collect()
+    assert {list(wanted)[r.doc_id]: sorted((d.label, d.start, d.end) for d in r.detections) for r in rows} == wanted
+
+
+def test_many_licence_statements_in_one_text(spark):
+    text = "MIT License and Apache 2.0 " * 10_000
+    row = licenses.detect_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.labels == "apache-2.0,mit" and row.n_words == 60_000
+
+
 def wordings(pattern):
     """Every text that a rule's pattern stands for; of a character class, its first character."""
     pattern = re.sub(r"\[0-9\]\{2\}", "20", re.sub(r"\[sc\]", "s", pattern))
@@ -164,6 +181,22 @@ def test_shards_are_even_and_gapless(docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1 and len(rows) == len(TEXTS)
 
 
+def test_strings_with_a_common_beginning_get_steps_of_their_own(spark):
+    rows = [(i, f"common_{'abcdefgh'[i % 8]}") for i in range(80)] + [(80, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string")
+    assert sorted(sharding.text_cuts(frame, "source", 4)) == ["common_b", "common_d", "common_f"]
+    cells = {(r.source, r.curve_index) for r in sharding.curve_order(frame, ["source"]).collect()}
+    assert len(cells) == 9 and len({index for _, index in cells}) == 8  # NULL shares the lowest step
+
+
+def test_shards_are_written_in_slot_order(spark, docs, scratch):
+    folder = str(scratch / "shards")
+    sharded = sharding.hilbert_shards(docs, ["lang", "source", "n_chars"], shards=3)
+    sharding.write_shards(sharded, folder)
+    back = spark.read.parquet(folder)
+    assert {(r.doc_id, r.slot) for r in back.where("shard = 1").collect()} == {(r.doc_id, r.slot) for r in sharded.where("shard = 1").collect()}
+
+
 def test_repeated_passages_go_and_offsets_fit(docs):
     found = by_id(passage_dedup.remove_repeated_passages(docs))
     assert found[7].text == PROSE and found[7].removed == []
