@@ -4,6 +4,7 @@ The corpus is dealt into shards that are scanned in turn, round and round. Singl
 the start. A longer phrase becomes active once both phrases one word shorter have reached the threshold,
 in the middle of a round if need be, and is counted until it has met every shard once. Phrases that end
 their round below the threshold are forgotten. So counts of all lengths are in progress in one scan.
+Texts are split into words once; the scans read them as numbers.
 
 Which phrases have reached the threshold is passed to the next scan as a bitmap of fixed size with one bit
 per hash. Hashes that share a bit make a phrase active too early, which costs time and changes no
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 import itertools
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +30,14 @@ from quarry.llm.shingles import mixed
 from quarry.llm.text import whole_text
 from quarry.session import checkpoint_dir, remove_own_path
 
-#: Text is counted in chunks of about this many words, which bounds a worker's memory.
+#: Texts are numbered and counted in chunks of about this many words, which bounds a worker's memory.
 CHUNK_WORDS = 1_000_000
 #: A-Z to lower case, tabs to spaces, and every character that ends a piece to a full stop.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 _COUNTS = "lang string, size int, phrase string, slot int, n long"
+_CHUNK = "ids binary, words binary, word_langs binary, langs array<string>, shard int"
+_CHUNK_ARROW = pa.schema([("ids", pa.binary()), ("words", pa.binary()), ("word_langs", pa.binary()), ("langs", pa.list_(pa.string())),
+                          ("shard", pa.int32())])
 
 
 def words_in(text: bytes, most: int = 4_000_000) -> Iterator[list[bytes]]:
@@ -52,57 +55,81 @@ class Chunk:
     """Words of many texts as numbers; the same word of two languages has two numbers. 0 ends a piece."""
 
     def __init__(self):
-        self.words, self.langs, self.numbers = [b"."], [""], {}
+        self.words, self.langs, self.numbers = [b"."], [0], {}
         self.texts: list[np.ndarray] = []
-        self.per_lang: Counter[str] = Counter()
+        self.size = 0
 
     def add(self, lang: str, words: list[bytes]) -> None:
-        known = self.numbers.setdefault(lang, {b".": 0})
+        number, known = self.numbers.setdefault(lang, (len(self.numbers), {b".": 0}))
         new = set(words).difference(known)
         known.update(zip(new, range(len(self.words), len(self.words) + len(new))))
         self.words += new
-        self.langs += [lang] * len(new)
-        text = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        self.texts += [text, np.zeros(1, np.int64)]
-        self.per_lang[lang] += np.count_nonzero(text)
-
-    def counts(self, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        """Counts of the phrases that the map ``now`` makes active and ``before`` did not.
-
-        Without ``before`` the shard is met for the first time, and its words are counted too.
-        """
-        ids = np.concatenate(self.texts)
-        spelling, langs = pa.array(self.words, pa.binary()).cast(pa.string()), pa.array(self.langs, pa.string())
-        seeds = {lang: xxhash.xxh3_64_intdigest(lang.encode()) for lang in set(self.langs)}
-        own = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words, map(seeds.__getitem__, self.langs)), np.uint64, len(self.words))[ids]
-        hashes = [own]
-        for size in range(2, longest + 1):
-            hashes.append(mixed(hashes[-1][:-1] + own[size - 1:]))
-
-        def rows(places: np.ndarray, size: int, phrases: np.ndarray) -> pa.RecordBatch:
-            _, first, n = np.unique(phrases[places], return_index=True, return_counts=True)
-            at = places[first]
-            parts = [spelling.take(pa.array(ids[at + i])) for i in range(size)]
-            return _batch(langs.take(pa.array(ids[at])), size, pc.binary_join_element_wise(*parts, " "), slots(hashes[size - 1][at]), n)
-
-        if before is None:
-            yield _batch(pa.array(self.per_lang.keys(), pa.string()), 0, pa.array([""] * len(self.per_lang)),
-                         np.zeros(len(self.per_lang)), np.array(list(self.per_lang.values())))
-            yield rows(np.flatnonzero(ids), 1, ids)
-        active = _active(ids, hashes, now)
-        if before is not None:
-            active = [new & ~old for new, old in zip(active, _active(ids, hashes, before))]
-        pairs = ids[:-1] << 32 | ids[1:]
-        numbers = np.zeros(len(pairs), np.int64)
-        used = np.zeros(len(pairs), bool)
-        for size, new in enumerate(active[1:], 3):
-            used[:len(new)] |= new
-            used[size - 2:] |= new
-        numbers[used] = np.unique(pairs[used], return_inverse=True)[1]
-        longer = [numbers[:-1] << 32 | ids[2:], numbers[:-2] << 32 | numbers[2:]]
-        for size, new in enumerate(active, 2):
-            if new.any():
-                yield rows(np.flatnonzero(new), size, pairs if size == 2 else longer[size - 3])
+        self.langs += [number] * len(new)
+        text = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+        self.texts += [text, np.zeros(1, np.int32)]
+        self.size += np.count_nonzero(text)
+
+    def packed(self, shard: int) -> pa.RecordBatch:
+        """One row that ``phrase_counts`` reads; no word holds a line break."""
+        return pa.RecordBatch.from_pylist([{
+            "ids": np.concatenate(self.texts).tobytes(), "words": b"\n".join(self.words),
+            "word_langs": np.array(self.langs, np.int32).tobytes(), "langs": list(self.numbers), "shard": shard}], _CHUNK_ARROW)
+
+
+def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of each shard's texts, from rows of ``lang, text, shard``."""
+    chunks: dict[int, Chunk] = {}
+    for batch in batches:
+        for lang, text, shard in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for words in words_in(text.as_py()):
+                chunk = chunks.setdefault(shard, Chunk())
+                chunk.add(lang, words)
+                if chunk.size >= CHUNK_WORDS:
+                    yield chunks.pop(shard).packed(shard)
+    for shard, chunk in chunks.items():
+        yield chunk.packed(shard)
+
+
+def phrase_counts(chunk: dict, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Counts of the chunk's phrases that the map ``now`` makes active and ``before`` did not.
+
+    Without ``before`` the shard is met for the first time, and its words are counted too.
+    """
+    ids = np.frombuffer(chunk["ids"], np.int32).astype(np.int64)
+    words, word_langs = chunk["words"].split(b"\n"), np.frombuffer(chunk["word_langs"], np.int32)
+    seeds = [xxhash.xxh3_64_intdigest(lang.encode()) for lang in chunk["langs"]]
+    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words, map(seeds.__getitem__, word_langs.tolist())), np.uint64, len(words))[ids]
+    hashes = [own]
+    for size in range(2, longest + 1):
+        hashes.append(mixed(hashes[-1][:-1] + own[size - 1:]))
+    active = _active(ids, hashes, now)
+    if before is not None:
+        active = [new & ~old for new, old in zip(active, _active(ids, hashes, before))]
+        if not any(new.any() for new in active):
+            return
+    spelling, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(chunk["langs"], pa.string())
+
+    def rows(places: np.ndarray, size: int, phrases: np.ndarray) -> pa.RecordBatch:
+        _, first, n = np.unique(phrases[places], return_index=True, return_counts=True)
+        at = places[first]
+        parts = [spelling.take(pa.array(ids[at + i])) for i in range(size)]
+        return _batch(langs.take(pa.array(word_langs[ids[at]])), size, pc.binary_join_element_wise(*parts, " "), slots(hashes[size - 1][at]), n)
+
+    if before is None:
+        per_lang = np.bincount(word_langs[ids[ids > 0]], minlength=len(langs))
+        yield _batch(langs, 0, pa.array([""] * len(langs)), np.zeros(len(langs)), per_lang)
+        yield rows(np.flatnonzero(ids), 1, ids)
+    pairs = ids[:-1] << 32 | ids[1:]
+    numbers = np.zeros(len(pairs), np.int64)
+    used = np.zeros(len(pairs), bool)
+    for size, new in enumerate(active[1:], 3):
+        used[:len(new)] |= new
+        used[size - 2:] |= new
+    numbers[used] = np.unique(pairs[used], return_inverse=True)[1]
+    longer = [numbers[:-1] << 32 | ids[2:], numbers[:-2] << 32 | numbers[2:]]
+    for size, new in enumerate(active, 2):
+        if new.any():
+            yield rows(np.flatnonzero(new), size, pairs if size == 2 else longer[size - 3])
 
 
 def _active(ids: np.ndarray, hashes: list[np.ndarray], frequent: np.ndarray) -> list[np.ndarray]:
@@ -130,24 +157,19 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     folder = f"{checkpoint_dir(spark)}/phrases-{uuid.uuid4().hex}"
     (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), whole_text(text_col).cast("binary").alias("text"),
                  (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(f"{folder}/shards"))
-    corpus = spark.read.schema("lang string, text binary, shard int").parquet(f"{folder}/shards")
+     .mapInArrow(numbered_texts, _CHUNK)
+     # small row groups, since a reader holds a whole one
+     .write.partitionBy("shard").option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(f"{folder}/shards"))
+    corpus = spark.read.schema(_CHUNK).parquet(f"{folder}/shards")
 
     def scan(shard: int, now: Broadcast, before: Broadcast | None) -> DataFrame:
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             maps = [opened(m.value) if m else None for m in (now, before)]
-            chunk = Chunk()
             for batch in batches:
-                for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    for words in words_in(text.as_py()):
-                        chunk.add(lang, words)
-                        if chunk.per_lang.total() >= CHUNK_WORDS:
-                            yield from chunk.counts(longest, *maps)
-                            chunk = Chunk()
-            if chunk.texts:
-                yield from chunk.counts(longest, *maps)
-
-        return corpus.where(F.col("shard") == shard).select("lang", "text").mapInArrow(counted, _COUNTS)
+                for row in range(batch.num_rows):
+                    yield from phrase_counts(batch.slice(row, 1).to_pylist()[0], longest, *maps)
+
+        return corpus.where(F.col("shard") == shard).drop("shard").mapInArrow(counted, _COUNTS)
 
     totals = spark.createDataFrame([], f"{_COUNTS}, since int")
     marks = [packed_map(totals, F.col("slot"))]

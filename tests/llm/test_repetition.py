@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import collocations, line_dedup, periodic_runs
@@ -56,6 +57,20 @@ def test_collocations_equal_counting_everything(spark, shards):
     assert len(found) > 50
 
 
+def test_scans_count_from_numbered_words_without_the_texts():
+    rows = [("en", b"New york, new York", 0), ("fr", b"new york", 0), ("en", b"a b a", 1), ("en", b"", 1), ("fr", b"...", 1)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("lang", "text", "shard"), row)) for row in rows])
+    chunks = {row["shard"]: row for found in collocations.numbered_texts([batch]) for row in found.to_pylist()}
+    everything = np.full(1 << 24, 255, np.uint8)
+    counts = {shard: {(r["lang"], r["phrase"]): r["n"] for found in collocations.phrase_counts(chunk, 3, everything, None)
+                      for r in found.to_pylist()} for shard, chunk in chunks.items()}
+    assert counts == {
+        0: {("en", ""): 4, ("fr", ""): 2, ("en", "new"): 2, ("en", "york"): 2, ("fr", "new"): 1, ("fr", "york"): 1,
+            ("en", "new york"): 2, ("fr", "new york"): 1},
+        1: {("en", ""): 3, ("fr", ""): 0, ("en", "a"): 2, ("en", "b"): 1, ("en", "a b"): 1, ("en", "b a"): 1, ("en", "a b a"): 1}}
+    assert not list(collocations.phrase_counts(chunks[0], 3, everything, everything))
+
+
 def test_a_text_is_read_in_slices_that_keep_every_word():
     text = b"One two,three\tfour. five " * 50
     slices = list(collocations.words_in(text, most=40))
