@@ -1,10 +1,13 @@
 """Phrases whose words stand together far more often than apart, by dynamic itemset counting.
 
-The corpus is dealt into shards that are scanned in turn, round and round. Single words are counted from
+Texts are split into words once. Words that reach the threshold get numbers, and the texts are kept as these
+numbers: a phrase with a rarer word can't reach it. Counting then compares, moves and adds up numbers only, and the
+phrases found are spelled at the end.
+
+The corpus is dealt into shards that are scanned in turn, round and round. Pairs of words are counted from
 the start. A longer phrase becomes active once both phrases one word shorter have reached the threshold,
 in the middle of a round if need be, and is counted until it has met every shard once. Phrases that end
 their round below the threshold are forgotten. So counts of all lengths are in progress in one scan.
-Texts are split into words once; the scans read them as numbers.
 
 Which phrases have reached the threshold is passed to the next scan as a bitmap of fixed size with one bit
 per hash. Hashes that share a bit make a phrase active too early, which costs time and changes no
@@ -25,7 +28,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.marks import marked, opened, packed_map, slots
+from quarry.llm.marks import MAP_BITS, marked, opened, packed_map, slots
+from quarry.llm.numbering import numbered
 from quarry.llm.shingles import mixed
 from quarry.llm.text import whole_text
 from quarry.session import checkpoint_dir, remove_own_path
@@ -35,9 +39,11 @@ CHUNK_WORDS = 1_000_000
 #: A-Z to lower case, tabs to spaces, and every character that ends a piece to a full stop.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 _COUNTS = "lang string, size int, phrase string, slot int, n long"
-_CHUNK = "ids binary, words binary, word_langs binary, langs array<string>, shard int"
+_CHUNK = "ids binary, words binary, word_langs binary, langs array<string>, chunk string, shard int"
 _CHUNK_ARROW = pa.schema([("ids", pa.binary()), ("words", pa.binary()), ("word_langs", pa.binary()), ("langs", pa.list_(pa.string())),
-                          ("shard", pa.int32())])
+                          ("chunk", pa.string()), ("shard", pa.int32())])
+#: A phrase of up to four words: two word numbers in each long, 0 after the last word.
+_NUMBER_COUNTS = "head long, tail long, slot int, n long"
 
 
 def words_in(text: bytes, most: int = 4_000_000) -> Iterator[list[bytes]]:
@@ -73,7 +79,8 @@ class Chunk:
         """One row that ``phrase_counts`` reads; no word holds a line break."""
         return pa.RecordBatch.from_pylist([{
             "ids": np.concatenate(self.texts).tobytes(), "words": b"\n".join(self.words),
-            "word_langs": np.array(self.langs, np.int32).tobytes(), "langs": list(self.numbers), "shard": shard}], _CHUNK_ARROW)
+            "word_langs": np.array(self.langs, np.int32).tobytes(), "langs": list(self.numbers),
+            "chunk": uuid.uuid4().hex, "shard": shard}], _CHUNK_ARROW)
 
 
 def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,62 +98,151 @@ def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def phrase_counts(chunk: dict, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of the chunk's phrases that the map ``now`` makes active and ``before`` did not.
+    """Counts of the chunk's phrases, spelled, that the map ``now`` makes active and ``before`` did not.
 
     Without ``before`` the shard is met for the first time, and its words are counted too.
     """
-    ids = np.frombuffer(chunk["ids"], np.int32).astype(np.int64)
+    ids = np.frombuffer(chunk["ids"], np.int32)
     words, word_langs = chunk["words"].split(b"\n"), np.frombuffer(chunk["word_langs"], np.int32)
+    hashes = _phrase_hashes(_word_hashes(chunk, words, word_langs)[ids], longest)
+    active = _newly_active(ids, hashes, now, before, marked_words=True)
+    spelling, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(chunk["langs"], pa.string())
+    if before is None:
+        per_lang = np.bincount(word_langs[ids[ids > 0]], minlength=len(langs))
+        yield _batch(langs, 0, pa.array([""] * len(langs)), np.zeros(len(langs)), per_lang)
+        active = [ids > 0, *active]
+    for size, places in enumerate(active, longest + 1 - len(active)):
+        if places.any():
+            at, n = _distinct(ids, hashes[size - 1], size, places)
+            parts = [spelling.take(pa.array(ids[at + i])) for i in range(size)]
+            yield _batch(langs.take(pa.array(word_langs[ids[at]])), size, pc.binary_join_element_wise(*parts, " "), slots(hashes[size - 1][at]), n)
+
+
+def number_counts(ids: np.ndarray, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """The same counts for phrases of two words and more, from the numbers of frequent words; 0 stands for anything else.
+
+    The slot is -1 for the longest phrases, which no other phrase waits for.
+    """
+    hashes = _phrase_hashes(mixed(ids.astype(np.uint64)), longest)
+    for size, places in enumerate(_newly_active(ids, hashes, now, before), 2):
+        if places.any():
+            at, n = _distinct(ids, hashes[size - 1], size, places)
+            numbers = [ids[at + i].astype(np.int64) if i < size else np.zeros(len(at), np.int64) for i in range(4)]
+            slot = slots(hashes[size - 1][at]) if size < longest else np.full(len(at), -1)
+            yield pa.RecordBatch.from_arrays([pa.array(numbers[0] << 32 | numbers[1]), pa.array(numbers[2] << 32 | numbers[3]),
+                                              pa.array(slot.astype(np.int32)), pa.array(n.astype(np.int64))], ["head", "tail", "slot", "n"])
+
+
+def _word_hashes(chunk: dict, words: list[bytes], word_langs: np.ndarray) -> np.ndarray:
     seeds = [xxhash.xxh3_64_intdigest(lang.encode()) for lang in chunk["langs"]]
-    own = np.fromiter(map(xxhash.xxh3_64_intdigest, words, map(seeds.__getitem__, word_langs.tolist())), np.uint64, len(words))[ids]
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words, map(seeds.__getitem__, word_langs.tolist())), np.uint64, len(words))
+
+
+def _phrase_hashes(own: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For 1, 2, ... words: the hash of the phrase at each place, which depends on the words' order."""
     hashes = [own]
     for size in range(2, longest + 1):
-        hashes.append(mixed(hashes[-1][:-1] + own[size - 1:]))
-    active = _active(ids, hashes, now)
-    if before is not None:
-        active = [new & ~old for new, old in zip(active, _active(ids, hashes, before))]
-        if not any(new.any() for new in active):
-            return
-    spelling, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(chunk["langs"], pa.string())
+        hashes.append(mixed(hashes[-1][:-1] * np.uint64(3) + own[size - 1:]))
+    return hashes
 
-    def rows(places: np.ndarray, size: int, phrases: np.ndarray) -> pa.RecordBatch:
-        _, first, n = np.unique(phrases[places], return_index=True, return_counts=True)
-        at = places[first]
-        parts = [spelling.take(pa.array(ids[at + i])) for i in range(size)]
-        return _batch(langs.take(pa.array(word_langs[ids[at]])), size, pc.binary_join_element_wise(*parts, " "), slots(hashes[size - 1][at]), n)
 
+def _newly_active(ids: np.ndarray, hashes: list[np.ndarray], now: np.ndarray, before: np.ndarray | None,
+                  marked_words: bool = False) -> list[np.ndarray]:
+    active = _active(ids, hashes, now, marked_words)
     if before is None:
-        per_lang = np.bincount(word_langs[ids[ids > 0]], minlength=len(langs))
-        yield _batch(langs, 0, pa.array([""] * len(langs)), np.zeros(len(langs)), per_lang)
-        yield rows(np.flatnonzero(ids), 1, ids)
-    pairs = ids[:-1] << 32 | ids[1:]
-    numbers = np.zeros(len(pairs), np.int64)
-    used = np.zeros(len(pairs), bool)
-    for size, new in enumerate(active[1:], 3):
-        used[:len(new)] |= new
-        used[size - 2:] |= new
-    numbers[used] = np.unique(pairs[used], return_inverse=True)[1]
-    longer = [numbers[:-1] << 32 | ids[2:], numbers[:-2] << 32 | numbers[2:]]
-    for size, new in enumerate(active, 2):
-        if new.any():
-            yield rows(np.flatnonzero(new), size, pairs if size == 2 else longer[size - 3])
-
-
-def _active(ids: np.ndarray, hashes: list[np.ndarray], frequent: np.ndarray) -> list[np.ndarray]:
-    """For 2, 3, ... words: whether the phrase at each place has two frequent phrases one word shorter."""
+        return active
+    return [new & ~old for new, old in zip(active, _active(ids, hashes, before, marked_words))]
+
+
+def _active(ids: np.ndarray, hashes: list[np.ndarray], frequent: np.ndarray, marked_words: bool) -> list[np.ndarray]:
+    """For 2, 3, ... words: whether the phrase at each place has two frequent phrases one word shorter.
+
+    Unless ``marked_words`` says that the map marks frequent words too, all words are frequent.
+    """
     found, whole = [], ids > 0
-    for own in hashes[:-1]:
-        known = whole & marked(frequent, slots(own))
+    for size, own in enumerate(hashes[:-1], 1):
+        known = whole & marked(frequent, slots(own)) if size > 1 or marked_words else whole
         whole = known[:-1] & known[1:]
         found.append(whole)
     return found
 
 
+def _distinct(ids: np.ndarray, hashes: np.ndarray, size: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different phrase, and how often it occurs.
+
+    Equal phrases are neighbours in the order of their hashes. Should two phrases share a hash, one can come up
+    in several parts, each with its own count.
+    """
+    at = np.flatnonzero(places)
+    at = at[np.argsort(hashes[at])]
+    first = np.zeros(len(at), bool)
+    first[0] = True
+    for i in range(size):
+        word = ids[at + i]
+        first[1:] |= word[1:] != word[:-1]
+    starts = np.flatnonzero(first)
+    return at[starts], np.diff(starts, append=len(at))
+
+
 def _batch(langs: pa.Array, size: int, phrases: pa.Array, places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(places.astype(np.int32)),
                                        pa.array(n.astype(np.int64))], ["lang", "size", "phrase", "slot", "n"])
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nothing = np.zeros(1 << MAP_BITS - 3, np.uint8)
+    for chunk in _chunks(batches):
+        yield from phrase_counts(chunk, 1, nothing, None)
+
+
+def _renumbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks with the corpus's word numbers in place of their own, from rows of ``ids, found, shard``."""
+    for batch in batches:
+        for ids, found, shard in zip(*batch.columns):
+            ids = np.frombuffer(ids.as_buffer(), np.int32)
+            place, number = (part.to_numpy() for part in found.values.flatten())
+            numbers = np.zeros(ids.max() + 1, np.int32)
+            numbers[place] = number
+            yield pa.RecordBatch.from_arrays([pa.array([numbers[ids].tobytes()], pa.binary()), pa.array([shard.as_py()], pa.int32())],
+                                             ["ids", "shard"])
+
+
+def _with_word_numbers(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``ids, shard`` of every chunk that holds a word of ``words``, in the numbers given there."""
+    frequent = texts.sparkSession.sparkContext.broadcast(packed_map(words, F.col("slot")))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = opened(frequent.value)
+        for chunk in _chunks(batches):
+            spelled, word_langs = chunk["words"].split(b"\n"), np.frombuffer(chunk["word_langs"], np.int32)
+            at = np.flatnonzero(marked(bitmap, slots(_word_hashes(chunk, spelled, word_langs))))
+            at = pa.array(at[at > 0].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([chunk["chunk"]] * len(at), pa.string()), pa.array(chunk["langs"], pa.string()).take(pa.array(word_langs).take(at)),
+                pa.array(spelled, pa.binary()).take(at).cast(pa.string()), at], ["chunk", "lang", "phrase", "place"])
+
+    found = (texts.select("words", "word_langs", "langs", "chunk").mapInArrow(places, "chunk string, lang string, phrase string, place int")
+             .join(words.select("lang", "phrase", "number"), ["lang", "phrase"])
+             .groupBy("chunk").agg(F.collect_list(F.struct("place", "number")).alias("found")))
+    return texts.select("chunk", "ids", "shard").join(found, "chunk").select("ids", "found", "shard").mapInArrow(_renumbered, "ids binary, shard int")
+
+
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``lang, size, phrase, n`` from rows of ``head, tail, n``."""
+    for i, (pair, shift) in enumerate([("head", 32), ("head", 0), ("tail", 32), ("tail", 0)]):
+        number = F.shiftright(pair, shift).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+        spelling = words.select(F.col("number").alias(f"number{i}"), F.col("phrase").alias(f"word{i}"), *([] if i else ["lang"]))
+        phrases = phrases.withColumn(f"number{i}", number).join(spelling, f"number{i}", "left" if i > 1 else "inner")
+    size = F.lit(2) + F.col("word2").isNotNull().cast("int") + F.col("word3").isNotNull().cast("int")
+    return phrases.select("lang", size.alias("size"), F.concat_ws(" ", "word0", "word1", "word2", "word3").alias("phrase"), "n")
+
+
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = 4, at_least: int = 30,
                      shards: int = 2) -> DataFrame:
     """``lang, size, phrase, n``: every phrase of up to ``longest`` (at most 4) words that occurs ``at_least`` times.
@@ -155,43 +251,57 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/phrases-{uuid.uuid4().hex}"
-    (docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), whole_text(text_col).cast("binary").alias("text"),
-                 (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
-     .mapInArrow(numbered_texts, _CHUNK)
-     # small row groups, since a reader holds a whole one
-     .write.partitionBy("shard").option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(f"{folder}/shards"))
-    corpus = spark.read.schema(_CHUNK).parquet(f"{folder}/shards")
+
+    def stored(chunks: DataFrame, name: str, schema: str) -> DataFrame:
+        # small row groups, since a reader holds a whole one
+        (chunks.write.partitionBy("shard").option("compression", "zstd").option("parquet.block.size", 16 << 20)
+         .parquet(f"{folder}/{name}"))
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+    texts = stored(docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), whole_text(text_col).cast("binary").alias("text"),
+                               (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
+                   .mapInArrow(numbered_texts, _CHUNK), "texts", _CHUNK)
+    (texts.drop("shard").mapInArrow(_word_counts, _COUNTS).groupBy("lang", "size", "phrase", "slot").agg(F.sum("n").alias("n"))
+     .where((F.col("n") >= at_least) | (F.col("size") == 0)).write.parquet(f"{folder}/words"))
+    counted = spark.read.parquet(f"{folder}/words")
+    words = numbered(counted.where("size = 1"), ["lang", "phrase"], "number")[0].withColumn("number", (F.col("number") + 1).cast("int"))
+    corpus = stored(_with_word_numbers(texts, words), "numbers", "ids binary, shard int")
+    remove_own_path(spark, f"{folder}/texts")
 
     def scan(shard: int, now: Broadcast, before: Broadcast | None) -> DataFrame:
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             maps = [opened(m.value) if m else None for m in (now, before)]
             for batch in batches:
-                for row in range(batch.num_rows):
-                    yield from phrase_counts(batch.slice(row, 1).to_pylist()[0], longest, *maps)
+                for ids in batch.column(0):
+                    yield from number_counts(np.frombuffer(ids.as_buffer(), np.int32), longest, *maps)
 
-        return corpus.where(F.col("shard") == shard).drop("shard").mapInArrow(counted, _COUNTS)
+        return corpus.where(F.col("shard") == shard).drop("shard").mapInArrow(found, _NUMBER_COUNTS)
 
-    totals = spark.createDataFrame([], f"{_COUNTS}, since int")
+    totals = spark.createDataFrame([], f"{_NUMBER_COUNTS}, since int")
     marks = [packed_map(totals, F.col("slot"))]
     maps = [spark.sparkContext.broadcast(marks[0])]
     for step in itertools.count():
         found = scan(step % shards, maps[step], maps[step - shards] if step >= shards else None)
         in_progress = F.col("since") > step - shards + 1
         (totals.unionByName(found.withColumn("since", F.lit(step)))
-         .groupBy("lang", "size", "phrase", "slot").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-         .where((F.col("n") >= at_least) | (F.col("size") == 0) | in_progress)
+         .groupBy("head", "tail", "slot").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+         .where((F.col("n") >= at_least) | in_progress)
          .write.parquet(f"{folder}/{step}"))
         totals = spark.read.parquet(f"{folder}/{step}")
         if step:
             remove_own_path(spark, f"{folder}/{step - 1}")
             if step >= shards:
                 maps[step - shards].destroy()
-        marks.append(packed_map(totals.where((F.col("n") >= at_least) & F.col("size").between(1, longest - 1)), F.col("slot")))
+        marks.append(packed_map(totals.where((F.col("n") >= at_least) & (F.col("slot") >= 0)), F.col("slot")))
         if step >= shards - 1 and marks[-1] == marks[-1 - shards]:
             break
         maps.append(spark.sparkContext.broadcast(marks[-1]))
-    remove_own_path(spark, f"{folder}/shards")
-    return totals.where((F.col("n") >= at_least) | (F.col("size") == 0)).select("lang", "size", "phrase", "n")
+    remove_own_path(spark, f"{folder}/numbers")
+    (counted.select("lang", "size", "phrase", "n").unionByName(_spelled(totals.where(F.col("n") >= at_least).select("head", "tail", "n"), words))
+     .write.parquet(f"{folder}/phrases"))
+    for name in ("words", str(step)):
+        remove_own_path(spark, f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/phrases")
 
 
 def mine_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", longest: int = 4, at_least: int = 30,

@@ -71,6 +71,30 @@ def test_scans_count_from_numbered_words_without_the_texts():
     assert not list(collocations.phrase_counts(chunks[0], 3, everything, everything))
 
 
+def test_longer_phrases_are_counted_as_word_numbers():
+    ids = np.array([5, 9, 5, 9, 7, 0, 5, 9, 0, 0], np.int32)
+    everything, nothing = np.full(1 << 24, 255, np.uint8), np.zeros(1 << 24, np.uint8)
+
+    def counts(now, before):
+        rows = [r for found in collocations.number_counts(ids, 3, now, before) for r in found.to_pylist()]
+        assert all((r["slot"] < 0) == (r["tail"] > 0) for r in rows)
+        return {tuple(n for pair in (r["head"], r["tail"]) for n in (pair >> 32, pair & 0xFFFFFFFF) if n): r["n"] for r in rows}
+
+    pairs, triples = {(5, 9): 3, (9, 5): 1, (9, 7): 1}, {(5, 9, 5): 1, (9, 5, 9): 1, (5, 9, 7): 1}
+    assert counts(nothing, None) == pairs
+    assert counts(everything, None) == pairs | triples
+    assert counts(everything, nothing) == triples
+
+
+def test_phrases_that_share_a_hash_are_counted_apart():
+    ids, places = np.array([1, 2, 1, 2, 3], np.int32), np.ones(4, bool)
+    at, n = collocations._distinct(ids, np.zeros(4, np.uint64), 2, places)
+    totals = collections.Counter()
+    for i, count in zip(at, n):
+        totals[tuple(ids[i:i + 2].tolist())] += int(count)
+    assert totals == {(1, 2): 2, (2, 1): 1, (2, 3): 1}
+
+
 def test_a_text_is_read_in_slices_that_keep_every_word():
     text = b"One two,three\tfour. five " * 50
     slices = list(collocations.words_in(text, most=40))
